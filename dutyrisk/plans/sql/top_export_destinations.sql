@@ -1,0 +1,11 @@
+-- Per export quarter, the five destinations with the most distinct eligible serials.
+WITH eligible_exports AS ({{eligible_exports}})
+SELECT quarter_start, CAST(rank AS INTEGER) AS rank, countrycode, serials FROM (
+  SELECT quarter_start, countrycode, serials,
+         row_number() OVER (PARTITION BY quarter_start ORDER BY serials DESC, countrycode ASC) AS rank
+  FROM (
+    SELECT CAST(date_trunc('quarter', exportdate) AS DATE) AS quarter_start,
+           customercountrycode AS countrycode, count(DISTINCT serialnumber) AS serials
+    FROM eligible_exports WHERE customercountrycode IS NOT NULL GROUP BY 1, 2
+  ) c
+) r WHERE rank <= 5
