@@ -1,0 +1,4 @@
+-- Direct and substituted matches in the claim layout, repeats kept.
+SELECT * FROM ({{direct_matches}}) d
+UNION ALL
+SELECT * FROM ({{substituted_matches}}) s

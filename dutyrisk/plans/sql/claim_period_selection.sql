@@ -1,0 +1,9 @@
+-- Eligible exports under the quarter-with-catch-up and the rolling five-year selections.
+WITH e AS ({{eligible_exports}})
+SELECT DISTINCT serialnumber, shipmentid, exportdate, customercountrycode, 'quarter_catchup' AS selection
+FROM e WHERE (exportdate >= DATE '2023-10-01' AND exportdate < DATE '2024-01-01')
+   OR (exportdate >= DATE '2020-01-01' AND exportdate < DATE '2023-10-01'
+       AND customercountrycode IN ('CA', 'CL', 'MX', 'PR'))
+UNION
+SELECT DISTINCT serialnumber, shipmentid, exportdate, customercountrycode, 'rolling' AS selection
+FROM e WHERE exportdate >= DATE '2019-05-01' AND exportdate < DATE '2024-01-01'

@@ -1,0 +1,9 @@
+-- The quarter's exports matched to the newest filed line of their master PO and style.
+WITH e AS ({{eligible_exports}}), r AS ({{ranked_import_lines}})
+SELECT DATE '2024-05-01' AS pull_date, e.sitename AS exporter, e.exportdate, 'Air' AS carrier,
+       e.trackingnumber, e.customercountrycode AS destination, e.productcode, e.invoice, e.serialnumber,
+       '' AS tracking2, 1 AS qty, 'PCS' AS unitofmeasure, r.hs_code, r.hs_code2,
+       e.productname AS description, e.exportprice, r.unit_1, r.entry_no, 0 AS substituted, e.stylecode,
+       r.description AS importdescription, e.deliverydate
+FROM e JOIN r ON e.masterfponum = r.po_numbers AND e.stylecode = r.stylecode
+WHERE e.isportfolio = 1 AND r.rn = 1 AND e.exportdate >= DATE '2023-10-01' AND e.exportdate < DATE '2024-01-01'

@@ -1,0 +1,6 @@
+-- Candidate rows per serial, tariff code and pull date, with the serial's rows across codes.
+WITH c AS ({{claim_candidates}}), g AS (
+  SELECT serialnumber, hs_code, pull_date, count(*) AS n FROM c
+  WHERE pull_date = DATE '2024-05-01' GROUP BY 1, 2, 3
+)
+SELECT serialnumber, hs_code, pull_date, n, sum(n) OVER (PARTITION BY serialnumber) AS serial_rows FROM g

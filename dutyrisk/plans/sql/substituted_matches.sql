@@ -1,0 +1,10 @@
+-- Exports without a direct match, claimed through their style's substitution map.
+WITH e AS ({{eligible_exports}}), m AS ({{substitution_map}}), d AS ({{direct_matches}})
+SELECT DISTINCT DATE '2024-05-01' AS pull_date, e.sitename AS exporter, e.exportdate, 'Air' AS carrier,
+       e.trackingnumber, e.customercountrycode AS destination, e.productcode, e.invoice, e.serialnumber,
+       '' AS tracking2, 1 AS qty, 'PCS' AS unitofmeasure, m.hs_code, m.hs_code2,
+       e.productname AS description, e.exportprice, m.unit_1, m.entry_no, 1 AS substituted, e.stylecode,
+       m.description AS importdescription, e.deliverydate
+FROM e JOIN m ON e.stylecode = m.stylecode
+WHERE e.isportfolio = 1 AND e.exportdate >= DATE '2023-10-01' AND e.exportdate < DATE '2024-01-01'
+  AND e.serialnumber NOT IN (SELECT serialnumber FROM d)
