@@ -54,14 +54,24 @@ def _rank_struct(order: Sequence[Order]) -> tuple[list[Column], bool]:
     return fields, use_max
 
 
+def packed_row(order: Sequence[Order], payload: Sequence[str | Column]) -> tuple[Column, bool]:
+    """A struct that sorts like ``order`` and carries the payload in field ``_row``.
+
+    Returns the struct and whether its maximum (True) or minimum (False) is
+    the first row. Such structs can be reduced again later, which makes
+    per-key selections mergeable across batches.
+    """
+    fields, use_max = _rank_struct(order)
+    cols = [F.col(c) if isinstance(c, str) else c for c in payload]
+    return F.struct(*fields, F.struct(*cols).alias("_row")), use_max
+
+
 def first_row_expr(order: Sequence[Order], payload: Sequence[str | Column], name: str) -> Column:
     """Aggregate expression giving the payload of the first row under ``order``.
 
     Ties are broken by the payload itself, so the choice is deterministic.
     """
-    fields, use_max = _rank_struct(order)
-    cols = [F.col(c) if isinstance(c, str) else c for c in payload]
-    packed = F.struct(*fields, F.struct(*cols).alias("_row"))
+    packed, use_max = packed_row(order, payload)
     agg = F.max(packed) if use_max else F.min(packed)
     return agg["_row"].alias(name)
 
