@@ -15,7 +15,7 @@ from dutyrisk.config import CalibrationConfig
 from dutyrisk.plans import calibration as c
 from dutyrisk.sources.tables import read_table
 
-# Run date of the reference reports.
+# Default run date of the reports.
 RUN_DATE = dt.date(2024, 5, 1)
 
 

@@ -23,7 +23,7 @@ from dutyrisk.sources.schemas import CLAIM_COLUMNS, ELIGIBLE_COLUMNS
 from dutyrisk.sources.sinks import checkpoint_root, replace_table
 from dutyrisk.sources.tables import DRAWBACK_INPUTS, read_table, read_tables
 
-# Run date of the reference quarter: claims for 2023Q4 pulled on 2024-05-01.
+# Default run date: claims for the 2023Q4 quarter pulled on 2024-05-01.
 RUN_DATE = dt.date(2024, 5, 1)
 
 
@@ -130,7 +130,7 @@ def substituted_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claim_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the claim-candidates table for the reference quarter and return it."""
+    """Rebuild the claim-candidates table for the default quarter and return it."""
     cfg = default_config()
     prep, paths = _prepared(spark, base_dir, "claim_candidates", cfg)
     replace_table(d.build_candidates(prep.eligible, prep.imports, cfg), paths.candidates)
@@ -186,14 +186,14 @@ def serial_dispatch_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drawback_quarterly_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One run for the reference quarter from empty state; the quarter's claim-file rows."""
+    """One run for the default quarter from empty state; the quarter's claim-file rows."""
     result = run.run_quarter(spark, _tables(spark, base_dir),
                              state_folder(spark, "drawback_quarterly_run"), default_config())
     return result.claims
 
 
 def claim_ledger_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole ledger after a run of the reference quarter from empty state."""
+    """The whole ledger after a run of the default quarter from empty state."""
     result = run.run_quarter(spark, _tables(spark, base_dir),
                              state_folder(spark, "claim_ledger_load"), default_config())
     return result.ledger
@@ -211,7 +211,7 @@ def main_claims_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def special_claims_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The special-destination rows a run of the reference quarter appends."""
+    """The special-destination rows a run of the default quarter appends."""
     result = run.run_quarter(spark, _tables(spark, base_dir),
                              state_folder(spark, "special_claims_publish"), default_config(),
                              keep_staging=True)

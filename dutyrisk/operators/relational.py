@@ -10,9 +10,9 @@ buckets, so no single task sorts a whole hot key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -94,6 +94,9 @@ def row_number_bucketed(
     order: Sequence[Order],
     bucket: Column,
     name: str = "rn",
+    per_bucket: Sequence[Column] = (),
+    per_key: Callable[[WindowSpec], list[Column]] | None = None,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Exact ``row_number()`` over ``keys`` that splits hot keys by bucket.
 
@@ -111,20 +114,26 @@ def row_number_bucketed(
         bucket_order = F.col(b).desc_nulls_first() if lead.nulls_first else F.col(b).desc_nulls_last()
     else:
         bucket_order = F.col(b).asc_nulls_first() if lead.nulls_first else F.col(b).asc_nulls_last()
-    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"), *per_bucket)
     earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    extra = per_key(Window.partitionBy(*keys)) if per_key else []
     offsets = counts.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col(b).alias("_o_bucket"),
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        *extra,
     )
     local = Window.partitionBy(*keys, b).orderBy(*[o.sort() for o in order])
     numbered = data.withColumn("_local", F.row_number().over(local))
-    # NULL is a key value of its own, so the offsets join is NULL-safe.
-    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
-    cond.append(F.col(b).eqNullSafe(F.col("_o_bucket")))
+    # NULL is a key value of its own, so by default the offsets join is NULL-safe.
+    if null_keys:
+        cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
+        cond.append(F.col(b).eqNullSafe(F.col("_o_bucket")))
+    else:
+        cond = [F.col(k) == F.col(f"_o_{k}") for k in keys]
+        cond.append(F.col(b) == F.col("_o_bucket"))
     return (
         numbered.join(offsets, on=cond, how="inner")
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))

@@ -30,6 +30,7 @@ from dutyrisk.operators.relational import (
     desc,
     first_row_expr,
     keep_unrepeated,
+    packed_row,
     row_number_bucketed,
 )
 from dutyrisk.sources.schemas import CLAIM_COLUMNS, ELIGIBLE_COLUMNS
@@ -190,16 +191,36 @@ def serial_history(enriched: DataFrame) -> DataFrame:
 
     ``rn`` numbers a serial's dispatches latest first. The numbering is
     bucketed by dispatch minute so that a hot serial is sorted in many
-    tasks; the per-serial columns come from ``serial_summary``.
+    tasks; the first-dispatch flag and first time abroad are reduced per
+    minute bucket and then per serial over that small table, and reach the
+    rows through the same join as the rank offsets.
     """
     order = [desc(c) for c in DISPATCH_ORDER] + [desc(c) for c in _tie_columns()]
+    first_order = [asc(c) for c in DISPATCH_ORDER] + [asc(c) for c in _tie_columns()]
+    first, _ = packed_row(first_order, ["us"])
+    abroad = F.coalesce(F.col("us"), F.lit(-1)) != 1
     rdate = F.col("rdate")
     bucket = F.unix_date(F.to_date(rdate)) * 1440 + F.hour(rdate) * 60 + F.minute(rdate)
-    ranked = row_number_bucketed(enriched, ["serialnumber_join"], order, bucket, "rn")
-    per_serial = serial_summary(enriched).select(
-        "serialnumber_join", "firstshipmentcountry_us", "firstintlshipmentdate"
+
+    def per_serial(w):
+        return [
+            F.min("_first").over(w)["_row"]["us"].alias("firstshipmentcountry_us"),
+            F.coalesce(F.min("_abroad").over(w), F.min("_any").over(w)).alias(
+                "firstintlshipmentdate"
+            ),
+        ]
+
+    ranked = row_number_bucketed(
+        enriched, ["serialnumber_join"], order, bucket, "rn",
+        per_bucket=[
+            F.min(first).alias("_first"),
+            F.min(F.when(abroad, rdate)).alias("_abroad"),
+            F.min(rdate).alias("_any"),
+        ],
+        per_key=per_serial,
+        null_keys=False,
     )
-    return ranked.join(per_serial, "serialnumber_join", "inner").select(
+    return ranked.select(
         *ENRICHED_COLUMNS, "rn", "firstshipmentcountry_us", "firstintlshipmentdate"
     )
 

@@ -36,6 +36,7 @@ def test_style_code(spark):
 
 
 def test_staff_names(spark):
+    # Made-up staff logins for the test.
     raw = ["ANN.LEE@example.com", "a.b.c", "BO RAY", " lee.ng", None, "o'hara.fenn@x.org", "2nd.x"]
     got = col_values(spark, raw, "string", text.canonical_staff_name)
     assert got == ["Ann Lee", "A B", "Bo Ray", " Lee Ng", None, "O'Hara Fenn", "2nd X"]
