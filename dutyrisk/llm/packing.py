@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 #: Documents answered per output batch; bounds a worker's memory.
 BATCH_DOCUMENTS = 512
 #: Chunks whose ids a worker remembers. The first ones seen stay: they are the frequent ones.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_200_000
 
 
 class OpenSequences:
@@ -60,6 +60,31 @@ class OpenSequences:
         return sequence, self.length - free
 
 
+#: How byte-level tokenizers cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def ranked_encoding(config: dict):
+    """A byte-level tokenizer as a tiktoken encoding, several times as fast on short texts.
+
+    tiktoken merges by token id, so ids must rise in the order of the merges;
+    otherwise there is none.
+    """
+    import tiktoken
+
+    vocabulary, merges = config["model"]["vocab"], config["model"]["merges"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    # Visible bytes are written as themselves, the others as the characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    written = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    special = {t["content"] for t in config.get("added_tokens") or []}
+    if merged != sorted(merged) or max(vocabulary[c] for c in written) > merged[0]:
+        return None
+    ranks = {bytes(written[c] for c in token): rank for token, rank in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("ranked", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenIds(dict):
     """Little-endian 32-bit token ids of a text.
 
@@ -81,6 +106,7 @@ class TokenIds(dict):
             split.get("type") == "ByteLevel" and split.get("use_regex", True)
             and not split.get("add_prefix_space") and not config.get("normalizer")
         )
+        self.ranked = ranked_encoding(config) if self.by_chunk else None
         special = [re.escape(t["content"]) for t in config.get("added_tokens") or []]
         self.whole = re.compile("|".join([r" (?=\s|\Z)(?<=\s )", *special]))
 
@@ -89,7 +115,11 @@ class TokenIds(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(" " + chunk)
+        if self.ranked is None:
+            ids = self.encode(" " + chunk)
+        else:
+            ranks = self.ranked.encode_ordinary(" " + chunk)
+            ids = struct.pack(f"<{len(ranks)}I", *ranks)
         if len(self) < CACHED_CHUNKS:
             self[chunk] = ids
         return ids
