@@ -57,11 +57,6 @@ class DrawbackConfig:
             return self
         return replace(self, run_date=local_run_date(self.zone, now))
 
-    def for_quarter(self, start: dt.date) -> "DrawbackConfig":
-        """The same parameters for the calendar quarter starting at ``start``."""
-        qs, qe = quarter_bounds(start)
-        return replace(self, quarter_start=qs, quarter_end=qe)
-
     def check_quarter(self) -> None:
         qs, qe = quarter_bounds(self.quarter_start)
         if (qs, qe) != (self.quarter_start, self.quarter_end):

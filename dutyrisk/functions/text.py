@@ -52,10 +52,9 @@ def resolve_style_code(
     to hyphens) is followed by the trimmed colour. The last two are
     upper-cased. Blank codes fall through; a NULL colour gives NULL.
     """
-    factory = F.nullif(remove_spaces(F.upper(F.trim(factory_code))), F.lit(""))
-    po = F.nullif(remove_spaces(F.trim(po_code)), F.lit(""))
-    from_style = F.concat(F.replace(F.trim(stylenum), F.lit(" "), F.lit("-")), F.trim(color))
-    return F.coalesce(factory, F.upper(F.coalesce(po, from_style)))
+    hyphened = F.replace(F.trim(stylenum), F.lit(" "), F.lit("-"))
+    given = F.filter(F.array(remove_spaces(factory_code), remove_spaces(po_code)), lambda code: code != "")
+    return F.upper(F.coalesce(F.get(given, F.lit(0)), F.concat(hyphened, F.trim(color))))
 
 
 def _lookup(pairs: Sequence[tuple[str, str]], key: Column) -> Column | None:

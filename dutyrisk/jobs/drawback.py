@@ -203,7 +203,7 @@ def main_claims_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """The claim file as the main publish leaves it (before special claims)."""
     cfg = default_config()
     state = state_folder(spark, "main_claims_publish")
-    result = run.run_quarter(spark, _tables(spark, base_dir), state, cfg, keep_staging=True)
+    result = run.run_quarter(spark, _tables(spark, base_dir), state, cfg)
     outside = run.read_claim_file(spark, run.StatePaths(state)).where(
         ~F.coalesce(d.in_range("exportdate", cfg.quarter_start, cfg.quarter_end), F.lit(False))
     )
@@ -213,61 +213,71 @@ def main_claims_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def special_claims_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """The special-destination rows a run of the default quarter appends."""
     result = run.run_quarter(spark, _tables(spark, base_dir),
-                             state_folder(spark, "special_claims_publish"), default_config(),
-                             keep_staging=True)
+                             state_folder(spark, "special_claims_publish"), default_config())
     return result.special_claims
 
 
-# A backfill's state, per session, input folder and checkpoint folder: the
-# queries that read what a backfill leaves share one run in a process.
-_BACKFILLS: dict[tuple[int, str, str], str] = {}
-
-
 def backfill_state(spark: SparkSession, base_dir: str) -> run.StatePaths:
     """State left by running 2021Q1 to 2023Q4 in order from empty tables."""
-    key = (id(spark), base_dir.rstrip("/"), checkpoint_root(spark))
-    if key not in _BACKFILLS:
-        state = state_folder(spark, "drawback_backfill")
-        run.backfill(spark, _tables(spark, base_dir), state, default_config())
-        _BACKFILLS[key] = state
-    return run.StatePaths(_BACKFILLS[key])
+    state = state_folder(spark, "drawback_backfill")
+    run.backfill(spark, _tables(spark, base_dir), state, default_config())
+    return run.StatePaths(state)
+
+
+# The jobs below read the state of an earlier run, or else of a backfill of their own.
 
 
-def drawback_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run.read_claim_file(spark, backfill_state(spark, base_dir))
+def drawback_backfill(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    return run.read_claim_file(spark, state or backfill_state(spark, base_dir))
 
 
-def ledger_special_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger = run.read_ledger(spark, backfill_state(spark, base_dir))
+def ledger_special_audit(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    ledger = run.read_ledger(spark, state or backfill_state(spark, base_dir))
     return d.ledger_special_audit(ledger, default_config())
 
 
-def claim_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    claim_file = run.read_claim_file(spark, backfill_state(spark, base_dir))
+def claim_extract(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
     return d.claim_extract(claim_file, default_config())
 
 
-def ambiguous_serials_removed(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger = run.read_ledger(spark, backfill_state(spark, base_dir))
+def ambiguous_serials_removed(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    ledger = run.read_ledger(spark, state or backfill_state(spark, base_dir))
     return audits.ambiguous_serials_removed(ledger, default_config())
 
 
-def approx_claimed_serials_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    ledger = run.read_ledger(spark, backfill_state(spark, base_dir))
+def approx_claimed_serials_by_month(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    ledger = run.read_ledger(spark, state or backfill_state(spark, base_dir))
     return audits.approx_claimed_serials_by_month(ledger, default_config())
 
 
-def claim_file_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audits.claim_file_violations(run.read_claim_file(spark, backfill_state(spark, base_dir)))
+def claim_file_violations(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    return audits.claim_file_violations(run.read_claim_file(spark, state or backfill_state(spark, base_dir)))
 
 
-def claim_value_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
+def claim_value_by_destination(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
     return audits.claim_value_by_destination(
-        run.read_claim_file(spark, backfill_state(spark, base_dir))
+        run.read_claim_file(spark, state or backfill_state(spark, base_dir))
     )
 
 
-def reexported_claimed_serials(spark: SparkSession, base_dir: str) -> DataFrame:
-    claim_file = run.read_claim_file(spark, backfill_state(spark, base_dir))
+def reexported_claimed_serials(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
     summary = d.serial_summary(_enriched(spark, base_dir, default_config()))
     return audits.reexported_claimed_serials(claim_file, summary)

@@ -15,7 +15,7 @@ whoever reads them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyrisk.config import CalibrationConfig
@@ -35,6 +35,7 @@ from dutyrisk.functions.labels import (
 )
 from dutyrisk.functions.text import canonical_staff_name
 from dutyrisk.operators.relational import (
+    asc,
     bounded_broadcast,
     desc,
     exists_flag,
@@ -91,14 +92,14 @@ def shipment_rollup(shipments: DataFrame) -> DataFrame:
 def decided_orders(order_reviews: DataFrame, cfg: CalibrationConfig) -> DataFrame:
     """Reviewed orders since the order start that are no longer pending.
 
-    ``site_revolve`` marks the primary site (``R``) and ``domestic`` the home
+    ``primary_site`` marks the primary site (``R``) and ``domestic`` the home
     country (``US``); NULL gives 0 for either.
     """
     return order_reviews.where(
         (F.col("cancelcategory") != PENDING) & (F.col("orderdate") >= F.lit(cfg.order_start))
     ).select(
         "*",
-        F.when(F.col("site") == "R", 1).otherwise(0).alias("site_revolve"),
+        F.when(F.col("site") == "R", 1).otherwise(0).alias("primary_site"),
         F.when(F.col("country") == "US", 1).otherwise(0).alias("domestic"),
     )
 
@@ -149,10 +150,10 @@ def order_outcomes(decided: DataFrame, shipments: DataFrame, changes: DataFrame,
 
 
 TARGET_RATES = [
-    "rvdom_ideal_acceptance_rate",
-    "rvintl_ideal_acceptance_rate",
-    "fwddom_ideal_acceptance_rate",
-    "fwdintl_ideal_acceptance_rate",
+    "primary_domestic_target",
+    "primary_international_target",
+    "other_domestic_target",
+    "other_international_target",
 ]
 
 
@@ -172,7 +173,7 @@ def acceptance_measures(cfg: CalibrationConfig) -> list[Column]:
     amount per site and region pair, and the four target rates."""
     shipped = F.col("cancelcategory") == SHIPPED
     fraud = F.col("cancelcategory").isin(*cfg.fraud_cancel_categories)
-    site, dom = F.col("site_revolve"), F.col("domestic")
+    site, dom = F.col("primary_site"), F.col("domestic")
     zero = F.lit(0)
 
     def amount_if(cond: Column) -> Column:
@@ -185,10 +186,10 @@ def acceptance_measures(cfg: CalibrationConfig) -> list[Column]:
         F.count(F.when(shipped, F.col("invoice"))).alias("shippedorders"),
         amount_if(fraud).alias("cancelfraudamount"),
         F.count(F.when(fraud, F.col("invoice"))).alias("cancelfraudorders"),
-        amount_if((site == 1) & (dom == 1)).alias("rvdom_amt"),
-        amount_if((site == 1) & (dom == 0)).alias("rvintl_amt"),
-        amount_if((site == 0) & (dom == 1)).alias("fwddom_amt"),
-        amount_if((site == 0) & (dom == 0)).alias("fwdintl_amt"),
+        amount_if((site == 1) & (dom == 1)).alias("primary_domestic_amount"),
+        amount_if((site == 1) & (dom == 0)).alias("primary_international_amount"),
+        amount_if((site == 0) & (dom == 1)).alias("other_domestic_amount"),
+        amount_if((site == 0) & (dom == 0)).alias("other_international_amount"),
         *[F.max(c).alias(c) for c in TARGET_RATES],
     ]
 
@@ -286,11 +287,11 @@ def transaction_verifiers(shipments: DataFrame, cfg: CalibrationConfig) -> DataF
 
 
 def merged_fraud_scores(*score_tables: DataFrame) -> DataFrame:
-    """Highest fraud score per transaction across all score tables."""
+    """Highest fraud score per transaction, however its id is spelled, over all score tables."""
     union = score_tables[0].select("transactionid", "pfraud")
     for t in score_tables[1:]:
         union = union.unionByName(t.select("transactionid", "pfraud"))
-    return union.groupBy("transactionid").agg(F.max("pfraud").alias("pfraud"))
+    return union.groupBy(norm_key("transactionid").alias("transactionid")).agg(F.max("pfraud").alias("pfraud"))
 
 
 def fraud_score_buckets(scores: DataFrame) -> DataFrame:
@@ -405,24 +406,23 @@ def enriched_chargebacks(
     order_actions: DataFrame,
     cfg: CalibrationConfig,
 ) -> DataFrame:
-    """Each converted chargeback joined to order, site, score, review and verifier.
+    """Each converted chargeback, once, with its order, site, score, review and verifier.
 
     Order and review join on the trimmed, lower-cased invoice; score and
-    verifier on the trimmed, lower-cased transaction. Rows were reduced on
-    raw keys, so variant spellings of one key can multiply rows.
+    verifier on the trimmed, lower-cased transaction. Each lookup is first
+    reduced to one row per such key: the order with the smallest transaction
+    id, the highest score, a review that held the order before one that did
+    not, and the greatest verifier name.
     """
-    o = orders.select(
-        norm_key("invoicenum").alias("_o_inv"),
-        norm_key("transactionid").alias("_o_tid"),
-        *[F.col(c).alias(f"o_{c}") for c in orders.columns],
-    )
+    o = first_row_per_key(
+        orders.withColumn("_o_inv", norm_key("invoicenum")), ["_o_inv"], [asc("transactionid")], orders.columns
+    ).select("_o_inv", norm_key("transactionid").alias("_o_tid"), *[F.col(c).alias(f"o_{c}") for c in orders.columns])
     s = bounded_broadcast(
         sites.select(F.col("ordertype").alias("_s_type"), "report_siteflag"), LOOKUP_ROWS
     )
-    f = scores.select(norm_key("transactionid").alias("_f_tid"), "pfraud")
-    r = reviews.select(norm_key("invoice").alias("_r_inv"), F.col("request_verify").alias("held"))
-    v = verifiers.select(norm_key("transactionid").alias("_v_tid"),
-                         F.col("verifiedby").alias("_verifier"))
+    f = scores.groupBy(norm_key("transactionid").alias("_f_tid")).agg(F.max("pfraud").alias("pfraud"))
+    r = reviews.groupBy(norm_key("invoice").alias("_r_inv")).agg(F.max("request_verify").alias("held"))
+    v = verifiers.groupBy(norm_key("transactionid").alias("_v_tid")).agg(F.max("verifiedby").alias("_verifier"))
     approved = order_actions.where(F.col("action") == cfg.approval_action).select(
         norm_key("invoice").alias("_a_inv")
     )
@@ -552,18 +552,19 @@ def exposure_quantiles(details: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def chargeback_rate_by_score_bucket(orders: DataFrame, scores: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per score bucket: scored orders, orders with a chargeback and amount received.
+def chargeback_rate_by_score_bucket(orders: DataFrame, scores: DataFrame, converted: DataFrame) -> DataFrame:
+    """Per score bucket: scored orders, orders with a chargeback and converted amount received.
 
     Orders join scores on the normalised transaction, and chargebacks on the
-    normalised invoice; each order counts once however many chargebacks it has.
+    normalised invoice; each order counts once however many scores or
+    chargebacks it has.
     """
     scored = orders.select(
         norm_key("transactionid").alias("_tid"), norm_key("invoicenum").alias("_inv")
     ).join(
-        scores.select(norm_key("transactionid").alias("_tid"), "pfraud"), "_tid", "inner"
+        scores.groupBy(norm_key("transactionid").alias("_tid")).agg(F.max("pfraud").alias("pfraud")), "_tid"
     )
-    per_invoice = latest.groupBy(norm_key("invoice").alias("_inv")).agg(
+    per_invoice = converted.groupBy(norm_key("invoice").alias("_inv")).agg(
         F.sum("amount").alias("_received")
     )
     x = scored.join(per_invoice, "_inv", "left")
@@ -640,3 +641,134 @@ def invoice_spelling_collisions(orders: DataFrame, chargebacks: DataFrame) -> Da
         )
         .where((F.col("order_rows") > 1) | (F.col("chargeback_spellings") > 1))
     )
+
+
+# ---------------------------------------------------------------- rates and control totals
+
+
+def _month(day: str | Column) -> Column:
+    return F.trunc(day, "month")
+
+
+def _money(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0)).cast("decimal(28,2)")
+
+
+def _region(country: str = "country") -> Column:
+    return F.when(F.col(country) == "US", "US").otherwise("INTL")
+
+
+def reported_orders(order_reviews: DataFrame, targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
+    """Decided orders, each once, whose fraud-score band has a target in the report."""
+    bands = targets.where(F.col("rpt") == cfg.target_report).select("pfraudrange")
+    return decided_orders(order_reviews, cfg).join(bands, "pfraudrange", "left_semi")
+
+
+def acceptance_against_target(order_reviews: DataFrame, targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
+    """Accepted share of order value beside its target, per month, band, site class and region.
+
+    ``shortfall`` is the order value missing to the target, negative where
+    the target was beaten.
+    """
+    goals = targets.where(F.col("rpt") == cfg.target_report).groupBy("pfraudrange").agg(
+        *[F.max(c).alias(c) for c in TARGET_RATES])
+    primary, domestic = F.col("site_class") == "primary", F.col("region") == "US"
+    target = (
+        F.when(primary & domestic, F.col("primary_domestic_target"))
+        .when(primary, F.col("primary_international_target"))
+        .when(domestic, F.col("other_domestic_target"))
+        .otherwise(F.col("other_international_target"))
+    )
+    accepted = F.when(F.col("cancelcategory") == SHIPPED, F.col("amount"))
+    totals = reported_orders(order_reviews, targets, cfg).groupBy(
+        _month("orderdate").alias("month"), "pfraudrange",
+        F.when(F.col("primary_site") == 1, "primary").otherwise("other").alias("site_class"), _region().alias("region"),
+    ).agg(_money(F.sum("amount")).alias("order_amount"), _money(F.sum(accepted)).alias("accepted_amount"))
+    return totals.join(goals, "pfraudrange").select(
+        "month", "pfraudrange", "site_class", "region", "order_amount", "accepted_amount",
+        F.try_divide(F.col("accepted_amount").cast("double"), F.col("order_amount").cast("double")).alias("acceptance_rate"),
+        target.cast("decimal(18,6)").alias("target_rate"),
+        F.round(target * F.col("order_amount") - F.col("accepted_amount"), 2).cast("decimal(28,2)").alias("shortfall"),
+    )
+
+
+def net_chargeback_rates(monthly_costs: DataFrame, order_reviews: DataFrame, cfg: CalibrationConfig) -> DataFrame:
+    """Net chargeback cost as a share of shipped order value, per month, site and region.
+
+    Segments without a cost or without shipped orders are kept; a missing
+    site or region is a segment of its own.
+    """
+    start, end = F.lit(cfg.order_start), F.last_day(F.lit(cfg.run_date))
+    month = F.make_date("yr", "mo", F.lit(1))
+    costs = monthly_costs.where((month >= start) & (month <= F.lit(cfg.run_date))).select(
+        month.alias("month"), "site", "region", F.col("netcb").alias("cost"), F.lit(None).cast("decimal(18,2)").alias("shipped"))
+    orders = order_reviews.where(
+        (F.col("cancelcategory") == SHIPPED) & (F.col("orderdate") >= start) & (F.col("orderdate") <= end)
+    ).select(_month("orderdate").alias("month"), "site", _region().alias("region"),
+             F.lit(None).cast("decimal(18,2)").alias("cost"), F.col("amount").alias("shipped"))
+    totals = costs.unionByName(orders).groupBy("month", "site", "region").agg(
+        _money(F.sum("cost")).alias("net_cost"), _money(F.sum("shipped")).alias("shipped_amount"))
+    rate = F.try_divide(F.col("net_cost").cast("double"), F.col("shipped_amount").cast("double"))
+    return totals.withColumn("cost_rate", rate)
+
+
+def _received(latest: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Latest chargebacks with ``received``, their unrounded converted amount."""
+    rates = daily_fx_rates(fx_rates).select(F.col("code").alias("currency"), F.col("updatedate").alias("receivedate"), "rate")
+    amount = F.col("amount").cast("double") / F.coalesce(F.col("rate").cast("double"), F.lit(1.0))
+    return latest.join(rates, ["currency", "receivedate"], "left").withColumn("received", amount)
+
+
+def chargeback_cohort_rates(
+    order_reviews: DataFrame, latest: DataFrame, fx_rates: DataFrame, cfg: CalibrationConfig
+) -> DataFrame:
+    """Chargebacks of each order month by age, up to the run date's month, with running totals.
+
+    A chargeback belongs to the month of the last order of its invoice that
+    was not placed after it; one without such an order is left out.
+    """
+    dated = order_reviews.select(norm_key("invoice").alias("key"), "orderdate").where("key is not null").distinct()
+    months = F.months_between(F.trunc(F.lit(cfg.run_date), "month"), "order_month").cast("int")
+    cohorts = order_reviews.where(
+        (F.col("orderdate") >= F.lit(cfg.order_start)) & (F.col("orderdate") <= F.last_day(F.lit(cfg.run_date)))
+    ).groupBy(_month("orderdate").alias("order_month")).agg(
+        _money(F.sum(F.when(F.col("cancelcategory") == SHIPPED, F.col("amount")))).alias("shipped_amount"))
+    ages = cohorts.where(months >= 0).select("*", F.explode(F.sequence(F.lit(0), months)).alias("months_after"))
+    aged = (
+        _received(latest, fx_rates).withColumn("key", norm_key("invoice"))
+        .join(dated, "key").where("orderdate <= receivedate")
+        .groupBy("id", "receivedate", "received").agg(_month(F.max("orderdate")).alias("order_month"))
+        .groupBy("order_month", F.months_between(_month("receivedate"), "order_month").cast("int").alias("months_after"))
+        .agg(F.count("*").alias("chargebacks"), F.sum("received").alias("received"))
+    )
+    so_far = Window.partitionBy("order_month").orderBy("months_after")
+    return ages.join(aged, ["order_month", "months_after"], "left").select(
+        "order_month", "months_after", F.coalesce("chargebacks", F.lit(0)).alias("chargebacks"),
+        F.coalesce("received", F.lit(0.0)).alias("received"), "shipped_amount",
+    ).withColumn("cumulative_received", F.sum("received").over(so_far)).select(
+        "order_month", "months_after", "chargebacks", "received", "cumulative_received", "shipped_amount",
+        F.try_divide(F.col("cumulative_received"), F.col("shipped_amount").cast("double")).alias("cumulative_rate"))
+
+
+def control_totals(
+    order_reviews: DataFrame, targets: DataFrame, monthly_costs: DataFrame, latest: DataFrame, fx_rates: DataFrame,
+    orders: DataFrame, order_actions: DataFrame, cfg: CalibrationConfig,
+) -> DataFrame:
+    """Monthly totals over the inputs of the three reports, to check a run against."""
+    reported = reported_orders(order_reviews, targets, cfg).groupBy(_month("orderdate").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("amount").alias("order_amount"),
+        F.sum(F.when(F.col("cancelcategory") == SHIPPED, F.col("amount"))).alias("shipped_amount"))
+    costs = monthly_cost_window(monthly_costs, cfg).groupBy(F.make_date("yr", "mo", F.lit(1)).alias("month")).agg(
+        F.sum("netcb").alias("net_cost"))
+    approved = order_actions.where(F.col("action") == cfg.approval_action).select(norm_key("invoice").alias("_a"))
+    known = orders.select(norm_key("invoicenum").alias("_k")).join(approved, F.col("_k") == F.col("_a"), "left_semi")
+    charged = exists_flag(_received(latest, fx_rates), norm_key("invoice"), known, "_k", "approved")
+    closed = F.coalesce(F.col("status").isin(DROPPED, CHARGED_BACK), F.lit(False))
+    open_amount = F.when(~closed & ~(F.col("approved") & is_fraud_reason(F.col("reasoncode"))), F.col("received"))
+    charged = charged.groupBy(_month("receivedate").alias("month")).agg(
+        F.count("*").alias("chargebacks"), F.sum("received").alias("received"), F.sum(open_amount).alias("at_risk"))
+    return reported.join(costs, "month", "full").join(charged, "month", "full").select(
+        "month", F.coalesce("orders", F.lit(0)).alias("orders"),
+        *[_money(F.col(c)).alias(c) for c in ("order_amount", "shipped_amount", "net_cost")],
+        F.coalesce("chargebacks", F.lit(0)).alias("chargebacks"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("received", "at_risk")])

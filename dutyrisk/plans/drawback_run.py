@@ -3,13 +3,13 @@
 State lives under one folder that every executor can reach:
 
 * ``eligible_exports`` and ``claim_candidates``: rebuilt on every run;
-* ``claim_ledger``: every candidate ever loaded, partitioned by pull date;
-* ``claim_file``: what was filed, partitioned by the export quarter.
+* ``claim_ledger``: every candidate ever loaded, a slice per pull date;
+* ``claim_file``: what was filed, a slice per export quarter.
 
-A run replaces the run date's ledger partition and the quarter's claim-file
-partition, then appends the special-destination claims. Each replacement is
-computed into a staging folder of the run before it is published, so a run
-stopped at any point can simply be started again and reaches the same state.
+A run replaces the run date's ledger slice and the quarter's claim-file slice,
+then appends the special-destination claims. A slice becomes current only when
+it is complete, so a run stopped at any point leaves the old one, can simply be
+started again and reaches the same state.
 Only one run may write a state folder at a time.
 """
 
@@ -20,16 +20,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dutyrisk.config import DrawbackConfig, quarter_bounds
 from dutyrisk.plans import drawback as d
-from dutyrisk.sources.schemas import CLAIM, CLAIM_COLUMNS, ELIGIBLE
-from dutyrisk.sources.sinks import Staging, append_slice, replace_slice, replace_table
-from dutyrisk.sources.tables import read_stored
-
-QUARTER_COL = "quarter"
-CLAIM_FILE_SCHEMA = T.StructType(CLAIM.fields + [T.StructField(QUARTER_COL, T.DateType(), True)])
+from dutyrisk.sources.schemas import CLAIM, ELIGIBLE
+from dutyrisk.sources.sinks import SlicedTable, replace_table
 
 
 @dataclass(frozen=True)
@@ -66,11 +61,11 @@ class StatePaths:
 
 
 def read_ledger(spark: SparkSession, paths: StatePaths) -> DataFrame:
-    return read_stored(spark, paths.ledger, CLAIM).select(*CLAIM_COLUMNS)
+    return SlicedTable(spark, paths.ledger, CLAIM).read()
 
 
 def read_claim_file(spark: SparkSession, paths: StatePaths) -> DataFrame:
-    return read_stored(spark, paths.claim_file, CLAIM_FILE_SCHEMA).select(*CLAIM_COLUMNS)
+    return SlicedTable(spark, paths.claim_file, CLAIM).read()
 
 
 @dataclass
@@ -99,8 +94,8 @@ class RunResult:
     claims: DataFrame  # the quarter's claim-file rows after the run
     audit: DataFrame  # special-destination ledger audit by export quarter
     ledger: DataFrame  # the whole ledger after the run
-    main_claims: DataFrame | None = None  # rows the main publish wrote (kept staging only)
-    special_claims: DataFrame | None = None  # rows the special publish appended (kept staging only)
+    main_claims: DataFrame  # rows the main publish wrote
+    special_claims: DataFrame  # rows the special publish appended
 
 
 def run_quarter(
@@ -109,55 +104,32 @@ def run_quarter(
     state_dir: str,
     cfg: DrawbackConfig,
     prepared: Prepared | None = None,
-    keep_staging: bool = False,
 ) -> RunResult:
     """One quarterly run: candidates, ledger reload, main and special claims.
 
     ``prepared`` lets several runs over the same inputs share one build of
-    the eligible exports and customs lookups (see ``backfill``). With
-    ``keep_staging`` the run keeps its staging folder, so the published
-    main and special rows stay readable in the result.
+    the eligible exports and customs lookups (see ``backfill``).
     """
     cfg = cfg.resolved()
     cfg.check_quarter()
     paths = StatePaths(state_dir.rstrip("/"))
     prep = prepared or prepare(spark, tables, paths, cfg)
-    staging = Staging(spark, paths.root)
+    ledger_table = SlicedTable(spark, paths.ledger, CLAIM)
+    claim_file, quarter = SlicedTable(spark, paths.claim_file, CLAIM), str(cfg.quarter_start)
 
     candidates = d.build_candidates(prep.eligible, prep.imports, cfg)
     replace_table(candidates, paths.candidates)
     candidates = spark.read.schema(CLAIM).parquet(paths.candidates)
 
-    ledger = read_ledger(spark, paths)
-    replace_slice(staging, paths.ledger, "pull_date", cfg.run_date,
-                  d.ledger_slice(ledger, candidates, cfg), "ledger_slice")
-    ledger = read_ledger(spark, paths)
-
+    ledger_table.replace(str(cfg.run_date), d.ledger_slice(ledger_table.read(), candidates, cfg))
+    ledger = ledger_table.read()
     replace_table(d.ledger_special_audit(ledger, cfg), paths.audit)
 
-    claim_file = read_claim_file(spark, paths)
-    main = d.main_claims(claim_file, ledger, cfg).withColumn(QUARTER_COL, F.lit(cfg.quarter_start))
-    main_staged = replace_slice(staging, paths.claim_file, QUARTER_COL, cfg.quarter_start, main,
-                                "main_claims")
-
-    claim_file = read_claim_file(spark, paths)
-    special = d.special_claims(claim_file, ledger, cfg)
-    special_staged = append_slice(staging, paths.claim_file, QUARTER_COL, cfg.quarter_start,
-                                  special, "special_claims")
-    if not keep_staging:
-        staging.cleanup()
-        main_staged = special_staged = None
-
-    result = (
-        read_stored(spark, paths.claim_file, CLAIM_FILE_SCHEMA)
-        .where(F.col(QUARTER_COL) == F.lit(cfg.quarter_start))
-        .select(*CLAIM_COLUMNS)
-    )
-    audit = spark.read.parquet(paths.audit)
+    main = claim_file.replace(quarter, d.main_claims(claim_file.read(), ledger, cfg))
+    special = claim_file.append(quarter, d.special_claims(claim_file.read(), ledger, cfg))
     return RunResult(
-        claims=result, audit=audit, ledger=read_ledger(spark, paths),
-        main_claims=main_staged.select(*CLAIM_COLUMNS) if main_staged is not None else None,
-        special_claims=special_staged.select(*CLAIM_COLUMNS) if special_staged is not None else None,
+        claims=claim_file.read(quarter), audit=spark.read.parquet(paths.audit), ledger=ledger,
+        main_claims=main, special_claims=special,
     )
 
 

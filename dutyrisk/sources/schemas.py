@@ -70,19 +70,19 @@ INPUTS: dict[str, T.StructType] = {
     "order_reviews": struct(
         ("transactionid", S), ("invoice", S), ("orderdate", D), ("site", S), ("country", S),
         ("payment", S), ("gateway", S), ("cancelcategory", S), ("pfraudrange", S),
-        ("amount", MONEY), ("request_verify", I),
+        ("amount", MONEY), ("request_verify", I), ("scores", T.ArrayType(RATE)),
+        ("changed_fields", T.ArrayType(S)), ("actions", T.ArrayType(S)),
     ),
     "acceptance_targets": struct(
         ("rpt", S), ("pfraudrange", S),
-        ("rvdom_ideal_acceptance_rate", RATE), ("rvintl_ideal_acceptance_rate", RATE),
-        ("fwddom_ideal_acceptance_rate", RATE), ("fwdintl_ideal_acceptance_rate", RATE),
+        ("primary_domestic_target", RATE), ("primary_international_target", RATE),
+        ("other_domestic_target", RATE), ("other_international_target", RATE),
     ),
     "monthly_costs": struct(
         ("yr", I), ("mo", I), ("site", S), ("gateway", S), ("payment", S), ("region", S),
         ("pfraud_bucket", S), ("netcb", MONEY),
     ),
-    "scores_legacy": struct(("transactionid", S), ("pfraud", RATE)),
-    "scores_current": struct(("transactionid", S), ("pfraud", RATE)),
+    "fraud_scores": struct(("transactionid", S), ("pfraud", RATE)),
     "fx_rates": struct(("code", S), ("updatedate", D), ("name", S), ("rate", RATE)),
     "order_actions": struct(("invoice", S), ("action", S)),
 }

@@ -1,19 +1,17 @@
-"""Writing tables: rebuild, append, delete and slice replacement.
-
-Stored Parquet tables cannot be updated in place, and a Spark job must not
-overwrite a path it is reading. So every step that rewrites its own input
-first writes its result to a staging folder of the current run, then
-publishes from there. A stop at any point leaves either the old slice or the
-new one, never a half-written one, and a rerun on the same inputs reaches
-the same final state.
+"""Writing tables: rebuilds, and tables whose slices are replaced one by one.
+
+A Spark job must not overwrite what it reads, and overwriting deletes the old
+files before the new ones exist. So a replaced slice always goes to a folder of
+its own, and one small commit record makes it the current one. A stop at any
+point leaves the old slice readable, and a rerun reaches the same final state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,24 +21,6 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append a query result, binding the target's columns by name."""
-    df.select(*columns).write.mode("append").parquet(path)
-
-
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows a SQL ``DELETE ... WHERE p`` keeps: a NULL predicate keeps the row."""
-    return df.where(~F.coalesce(predicate, F.lit(False)))
-
-
-def partition_value(value: object) -> str:
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    return str(value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -77,40 +57,51 @@ class Staging:
         self._made = False
 
 
-def replace_slice(
-    staging: Staging,
-    table_path: str,
-    partition_col: str,
-    value: object,
-    slice_df: DataFrame,
-    name: str,
-) -> DataFrame:
-    """Reload one partition so that a rerun is idempotent.
+COMMITS = T.StructType([
+    T.StructField("number", T.LongType()),
+    T.StructField("slice", T.StringType()),
+    T.StructField("folders", T.ArrayType(T.StringType())),
+])
+
 
-    The slice is materialised in staging first (it may be computed from the
-    table it replaces), then written over ``partition_col=value`` alone; an
-    empty slice still replaces the old one with an empty partition.
+class SlicedTable:
+    """A stored table whose slices are replaced or added to as a whole.
+
+    One writer at a time. Folders of replaced slices are no longer read; they
+    stay until whoever keeps the storage removes them.
     """
-    staged = staging.stage(slice_df.drop(partition_col), name)
-    target = f"{table_path.rstrip('/')}/{partition_col}={partition_value(value)}"
-    staged.write.mode("overwrite").parquet(target)
-    return staged
-
-
-def append_slice(
-    staging: Staging,
-    table_path: str,
-    partition_col: str,
-    value: object,
-    rows: DataFrame,
-    name: str,
-) -> DataFrame:
-    """Append rows to one partition, staging them first; returns the staged rows."""
-    staged = staging.stage(rows.drop(partition_col), name)
-    target = f"{table_path.rstrip('/')}/{partition_col}={partition_value(value)}"
-    staged.write.mode("append").parquet(target)
-    return staged
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _commits(self) -> list:
+        """Commit records in order: a row per load, each naming a few folders."""
+        try:
+            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits").orderBy("number").collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return []
+            raise
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """The current rows of one slice, or of all; a table never written is empty."""
+        current = {c.slice: c.folders for c in self._commits()}
+        folders = [f"{self.root}/{f}" for n, fs in current.items() if name in (None, n) for f in fs]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def _write(self, name: str, rows: DataFrame, keep: bool) -> DataFrame:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}")
+        commits = self._commits()
+        kept = {c.slice: c.folders for c in commits}.get(name, []) if keep else []
+        record = (commits[-1].number + 1 if commits else 0, name, [*kept, folder])
+        self.spark.createDataFrame([record], COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole slice; no rows leave it empty. Returns them as stored."""
+        return self._write(name, rows, keep=False)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a slice. Returns them as stored."""
+        return self._write(name, rows, keep=True)
