@@ -185,7 +185,7 @@ def train_toxicity(
     ``labelled`` has an ``id`` and a ``label`` of 1 (toxic) or 0. Two thirds of
     the documents give the log-odds of up to ``max_units`` words and stems;
     the rest, which these have not seen, the law of chance segments and the
-    scale of the score. Without labelled documents nothing counts as toxic.
+    scale of the score; the log-odds are then taken from all of them. Without labelled documents nothing counts as toxic.
     """
     staging = Staging(docs.sparkSession, checkpoint_root(docs.sparkSession))
     sample = staging.stage(sampled_texts(docs, labelled, fit_documents, id_col, text_col), "sample")
@@ -205,6 +205,8 @@ def train_toxicity(
         .mapInArrow(best_segment, f"id {docs.schema[id_col].dataType.simpleString()}, label int, words long, sums array<double>")
         .orderBy("id").select("label", "words", F.slice(F.sort_array("sums", asc=False), 1, 64).alias("sums")).collect()
     )
+    # The law and the scale come from words not fitted on these texts; then all texts count for the words.
+    model = ToxicityModel(_log_odds(sample, max_units))
     staging.cleanup()
     clean = [r for r in held_back if r.label == 0 and r.words]
     if not clean or len(clean) == len(held_back):
