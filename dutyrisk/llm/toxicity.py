@@ -101,16 +101,16 @@ class ToxicityModel:
         """Minus the logarithm of the number of segments this good expected by chance."""
         return self.rate * total - np.log(self.chance * max(words, 1))
 
+    def weigh(self, sums: list[float], words: int) -> tuple[float, np.ndarray]:
+        """The surprise of all segments that chance does not explain, on a log scale, and that of each."""
+        surprises = self.surprise(np.array(sums or [0.0]), words)
+        return float(np.log1p(np.maximum(surprises, 0).sum())), surprises
+
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """The best segment's surprise and what others add, and the significant passages."""
+        """What a text's segments weigh, and the significant passages."""
         words, found = self.passages(text)
-        if not found:
-            return float(self.surprise(np.zeros(1), words)[0]), []
-        surprises = self.surprise(np.array([s for _, _, s in found]), words)
-        best = float(surprises.max())
-        more = float(np.maximum(surprises, 0).sum()) - max(best, 0.0)
-        significant = [(a, b, float(x)) for (a, b, _), x in zip(found, surprises) if x > 0]
-        return best + more, significant
+        total, surprises = self.weigh([s for _, _, s in found], words)
+        return total, [(a, b, float(x)) for (a, b, _), x in zip(found, surprises) if x > 0]
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
@@ -213,10 +213,7 @@ def train_toxicity(
         return model
     model.rate, model.chance = _extreme_values(
         np.array([max([0.0, *r.sums]) for r in clean]), np.array([r.words for r in clean], float))
-    evidence = []
-    for r in held_back:
-        surprises = model.surprise(np.array(r.sums or [0.0]), r.words)
-        evidence.append(surprises.max() + np.maximum(surprises, 0).sum() - max(surprises.max(), 0.0))
+    evidence = [model.weigh(r.sums, r.words)[0] for r in held_back]
     labels, share = np.array([r.label for r in held_back], float), label_share(labelled)
     weights = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     model.slope, model.offset = _logistic(np.array(evidence), labels, weights)
