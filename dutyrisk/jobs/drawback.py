@@ -281,3 +281,18 @@ def reexported_claimed_serials(
     claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
     summary = d.serial_summary(_enriched(spark, base_dir, default_config()))
     return audits.reexported_claimed_serials(claim_file, summary)
+
+
+def claimed_duty_by_quarter(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
+    return audits.claimed_duty_by_quarter(claim_file, _imports(spark, base_dir).ranked)
+
+
+def deferred_claims_catchup(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    """File what the quarterly runs held back; changes the state's ledger and claim file."""
+    state = state or backfill_state(spark, base_dir)
+    return run.catch_up(spark, _tables(spark, base_dir), state.root, default_config())

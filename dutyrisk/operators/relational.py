@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -88,56 +88,68 @@ def first_row_per_key(
     )
 
 
+def _same(df_keys: Sequence[str], other_keys: Sequence[str], null_keys: bool) -> list[Column]:
+    pairs = [(F.col(a), F.col(b)) for a, b in zip(df_keys, other_keys)]
+    return [a.eqNullSafe(b) if null_keys else a == b for a, b in pairs]
+
+
 def row_number_bucketed(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Order],
     bucket: Column,
     name: str = "rn",
-    per_bucket: Sequence[Column] = (),
-    per_key: Callable[[WindowSpec], list[Column]] | None = None,
+    buckets_per_span: int = 32,
+    totals: dict[str, tuple[Column, Callable[[str], Column]]] | None = None,
     null_keys: bool = True,
 ) -> DataFrame:
     """Exact ``row_number()`` over ``keys`` that splits hot keys by bucket.
 
-    ``bucket`` must be a function of the leading sort key that keeps its
-    order (for instance the minute of a timestamp). Rows are numbered inside
-    each (key, bucket), then shifted by the row counts of the buckets that
-    come earlier in the ordering. The per-bucket counts are a small table
-    (one row per key and bucket), so the only full-data shuffle is the one on
-    (key, bucket).
+    ``bucket`` must be a whole-number function of the leading sort key that
+    keeps its order (for instance the minute of a timestamp). Rows are
+    numbered inside each (key, bucket), then shifted by the row counts of the
+    buckets that come earlier in the ordering. Buckets are counted within
+    spans of ``buckets_per_span`` and spans within the key, so no window holds
+    more of a key than its spans, or the buckets of one span.
+
+    ``totals`` adds columns that are constant per key: the aggregate of a
+    bucket's rows, and the function that merges such aggregates.
     """
-    lead = order[0]
-    b = "_bucket"
-    data = df.withColumn(b, bucket)
-    if lead.desc:
-        bucket_order = F.col(b).desc_nulls_first() if lead.nulls_first else F.col(b).desc_nulls_last()
-    else:
-        bucket_order = F.col(b).asc_nulls_first() if lead.nulls_first else F.col(b).asc_nulls_last()
-    counts = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"), *per_bucket)
-    earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
+    lead, totals = order[0], totals or {}
+    data = df.withColumn("_bucket", bucket)
+
+    def earlier(within: Sequence[str], col: str) -> Column:
+        placed = Order(col, lead.desc, lead.nulls_first).sort()
+        window = Window.partitionBy(*within).orderBy(placed).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(window), F.lit(0))
+
+    def merged(how: Callable[[Column], Column]) -> list[Column]:
+        return [how(merge(c)).alias(c) for c, (_, merge) in totals.items()]
+
+    counts = data.groupBy(*keys, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), *[first.alias(c) for c, (first, _) in totals.items()]
+    ).withColumn("_span", F.floor(F.col("_bucket") / buckets_per_span))
+    span_keys = [f"_s_{k}" for k in [*keys, "_span"]]
+    spans = counts.groupBy(*keys, "_span").agg(F.sum("_n").alias("_n"), *merged(lambda c: c))
+    spans = spans.select(
+        *[F.col(k).alias(s) for k, s in zip([*keys, "_span"], span_keys)],
+        earlier(keys, "_span").alias("_before_span"),
+        *merged(lambda c: c.over(Window.partitionBy(*keys))),
     )
-    extra = per_key(Window.partitionBy(*keys)) if per_key else []
-    offsets = counts.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col(b).alias("_o_bucket"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        *extra,
+    bucket_keys = [f"_b_{k}" for k in [*keys, "_bucket"]]
+    offsets = (
+        counts.drop(*totals)
+        .withColumn("_before", earlier([*keys, "_span"], "_bucket"))
+        .join(spans, _same([*keys, "_span"], span_keys, null_keys))
+        .select(*[F.col(k).alias(b) for k, b in zip([*keys, "_bucket"], bucket_keys)],
+                (F.col("_before") + F.col("_before_span")).alias("_offset"), *totals)
     )
-    local = Window.partitionBy(*keys, b).orderBy(*[o.sort() for o in order])
-    numbered = data.withColumn("_local", F.row_number().over(local))
-    # NULL is a key value of its own, so by default the offsets join is NULL-safe.
-    if null_keys:
-        cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
-        cond.append(F.col(b).eqNullSafe(F.col("_o_bucket")))
-    else:
-        cond = [F.col(k) == F.col(f"_o_{k}") for k in keys]
-        cond.append(F.col(b) == F.col("_o_bucket"))
+    local = Window.partitionBy(*keys, "_bucket").orderBy(*[o.sort() for o in order])
     return (
-        numbered.join(offsets, on=cond, how="inner")
+        data.withColumn("_local", F.row_number().over(local))
+        .join(offsets, _same([*keys, "_bucket"], bucket_keys, null_keys))
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_local", "_offset", b, "_o_bucket", *[f"_o_{k}" for k in keys])
+        .drop("_local", "_offset", "_bucket", *bucket_keys)
     )
 
 

@@ -155,8 +155,19 @@ def enriched_dispatches(
     )
 
 
-def _tie_columns() -> list[str]:
-    return [c for c in ENRICHED_COLUMNS if c not in DISPATCH_ORDER and c != "serialnumber_join"]
+def first_dispatch() -> Column:
+    """A struct whose minimum is a serial's first dispatch, with its ``us`` flag in ``_row``."""
+    return packed_row([asc(c) for c in DISPATCH_ORDER], ["us"])[0]
+
+
+def latest_dispatch() -> Column:
+    """A struct whose maximum is a serial's latest dispatch, whole in ``_row``, which breaks ties."""
+    return packed_row([desc(c) for c in DISPATCH_ORDER], [c for c in ENRICHED_COLUMNS if c != "serialnumber_join"])[0]
+
+
+def date_abroad() -> Column:
+    """Time of a dispatch that did not stay in the home country."""
+    return F.when(F.coalesce(F.col("us"), F.lit(-1)) != 1, F.col("rdate"))
 
 
 def serial_summary(enriched: DataFrame) -> DataFrame:
@@ -167,61 +178,38 @@ def serial_summary(enriched: DataFrame) -> DataFrame:
     (struct of the latest dispatch row), ``dispatches``,
     ``firstshipmentcountry_us``, ``firstintlshipmentdate``.
     """
-    latest_order = [desc(c) for c in DISPATCH_ORDER] + [desc(c) for c in _tie_columns()]
-    first_order = [asc(c) for c in DISPATCH_ORDER] + [asc(c) for c in _tie_columns()]
-    payload = [c for c in ENRICHED_COLUMNS if c != "serialnumber_join"]
-    abroad = F.coalesce(F.col("us"), F.lit(-1)) != 1
     return enriched.groupBy("serialnumber_join").agg(
-        first_row_expr(latest_order, payload, "latest"),
-        first_row_expr(first_order, ["us"], "_first"),
+        F.max(latest_dispatch())["_row"].alias("latest"),
         F.count(F.lit(1)).alias("dispatches"),
-        F.min(F.when(abroad, F.col("rdate"))).alias("_first_abroad"),
-        F.min("rdate").alias("_first_any"),
-    ).select(
-        "serialnumber_join",
-        "latest",
-        "dispatches",
-        F.col("_first.us").alias("firstshipmentcountry_us"),
-        F.coalesce("_first_abroad", "_first_any").alias("firstintlshipmentdate"),
+        F.min(first_dispatch())["_row"]["us"].alias("firstshipmentcountry_us"),
+        F.coalesce(F.min(date_abroad()), F.min("rdate")).alias("firstintlshipmentdate"),
     )
 
 
 def serial_history(enriched: DataFrame) -> DataFrame:
     """Every dispatch with its recency rank and the serial's first-dispatch columns.
 
-    ``rn`` numbers a serial's dispatches latest first. The numbering is
-    bucketed by dispatch minute so that a hot serial is sorted in many
-    tasks; the first-dispatch flag and first time abroad are reduced per
-    minute bucket and then per serial over that small table, and reach the
-    rows through the same join as the rank offsets.
+    ``rn`` numbers a serial's dispatches latest first. Rows are sorted within
+    a minute, minutes counted within a day and days within the serial, so a
+    hot serial is spread over many tasks; its first-dispatch flag and first
+    time abroad are reduced the same way.
     """
-    order = [desc(c) for c in DISPATCH_ORDER] + [desc(c) for c in _tie_columns()]
-    first_order = [asc(c) for c in DISPATCH_ORDER] + [asc(c) for c in _tie_columns()]
-    first, _ = packed_row(first_order, ["us"])
-    abroad = F.coalesce(F.col("us"), F.lit(-1)) != 1
-    rdate = F.col("rdate")
-    bucket = F.unix_date(F.to_date(rdate)) * 1440 + F.hour(rdate) * 60 + F.minute(rdate)
-
-    def per_serial(w):
-        return [
-            F.min("_first").over(w)["_row"]["us"].alias("firstshipmentcountry_us"),
-            F.coalesce(F.min("_abroad").over(w), F.min("_any").over(w)).alias(
-                "firstintlshipmentdate"
-            ),
-        ]
-
+    ties = [c for c in ENRICHED_COLUMNS if c not in DISPATCH_ORDER and c != "serialnumber_join"]
+    order = [desc(c) for c in DISPATCH_ORDER] + [desc(c, nulls_first=False) for c in ties]
+    minute = F.unix_date(F.to_date("rdate")) * 1440 + F.hour("rdate") * 60 + F.minute("rdate")
     ranked = row_number_bucketed(
-        enriched, ["serialnumber_join"], order, bucket, "rn",
-        per_bucket=[
-            F.min(first).alias("_first"),
-            F.min(F.when(abroad, rdate)).alias("_abroad"),
-            F.min(rdate).alias("_any"),
-        ],
-        per_key=per_serial,
+        enriched, ["serialnumber_join"], order, minute, "rn", buckets_per_span=1440,
+        totals={
+            "_first": (F.min(first_dispatch()), F.min),
+            "_abroad": (F.min(date_abroad()), F.min),
+            "_any": (F.min("rdate"), F.min),
+        },
         null_keys=False,
     )
     return ranked.select(
-        *ENRICHED_COLUMNS, "rn", "firstshipmentcountry_us", "firstintlshipmentdate"
+        *ENRICHED_COLUMNS, "rn",
+        F.col("_first._row.us").alias("firstshipmentcountry_us"),
+        F.coalesce("_abroad", "_any").alias("firstintlshipmentdate"),
     )
 
 

@@ -51,6 +51,10 @@ class StatePaths:
     def audit(self) -> str:
         return f"{self.root}/ledger_special_audit"
 
+    @property
+    def catch_up(self) -> str:
+        return f"{self.root}/catch_up_claims"
+
     @property
     def ranked(self) -> str:
         return f"{self.root}/ranked_import_lines"
@@ -143,6 +147,44 @@ def quarters(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
+def catch_up(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    state_dir: str,
+    cfg: DrawbackConfig,
+    first_quarter: dt.date = dt.date(2021, 1, 1),
+    last_quarter: dt.date = dt.date(2023, 10, 1),
+    destinations: tuple[str, ...] | None = None,
+    prepared: Prepared | None = None,
+) -> DataFrame:
+    """File the claims held back for deferred destinations, for a range of quarters at once.
+
+    The run date's ledger slice becomes the whole range's candidates for
+    ``destinations`` (those the quarterly runs defer, unless given). Items
+    pulled once and not filed yet are appended to the claim file, each to its
+    export quarter. Returns the appended rows;
+    a rerun appends none, and one after a stop appends what is missing.
+    """
+    cfg = cfg.resolved()
+    paths = StatePaths(state_dir.rstrip("/"))
+    prep = prepared or prepare(spark, tables, paths, cfg)
+    destinations = cfg.deferred if destinations is None else destinations
+    span = replace(
+        cfg, quarter_start=quarter_bounds(first_quarter)[0], quarter_end=quarter_bounds(last_quarter)[1],
+        deferred=(), special=destinations)
+    ledger_table, claim_file = SlicedTable(spark, paths.ledger, CLAIM), SlicedTable(spark, paths.claim_file, CLAIM)
+
+    candidates = d.build_candidates(prep.eligible, prep.imports, span).where(F.col("destination").isin(*destinations))
+    ledger_table.replace(str(cfg.run_date), d.ledger_slice(ledger_table.read(), candidates, span))
+
+    replace_table(d.special_claims(claim_file.read(), ledger_table.read(), span), paths.catch_up)
+    claims = spark.read.schema(CLAIM).parquet(paths.catch_up)
+    starts = claims.select(d.quarter_start_of("exportdate").alias("start")).distinct().orderBy("start").collect()
+    for row in starts:  # a row per quarter of the range
+        claim_file.append(str(row.start), claims.where(d.quarter_start_of("exportdate") == F.lit(row.start)))
+    return claims
+
+
 def backfill(
     spark: SparkSession,
     tables: dict[str, DataFrame],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dutyrisk.config import DrawbackConfig, quarter_bounds
 from dutyrisk.plans import drawback as d
+from dutyrisk.plans import drawback_audits as audits
 from dutyrisk.plans import drawback_run as run
 from dutyrisk.sources.schemas import CLAIM
 from dutyrisk.sources.tables import DRAWBACK_INPUTS, read_tables
@@ -128,3 +129,42 @@ def test_backfill_laws(spark, sf0001):
         assert r.pull_date == end
     assert not os.path.exists(os.path.join(state, "_staging")) or not os.listdir(
         os.path.join(state, "_staging"))
+
+
+def test_catch_up_files_deferred_claims_once(spark, sf0001):
+    tables = read_tables(spark, sf0001, DRAWBACK_INPUTS)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = run.StatePaths(state)
+    prepared = run.prepare(spark, tables, paths, CFG)
+    last = DrawbackConfig(run_date=dt.date(2024, 1, 1))
+    run.run_quarter(spark, tables, state, last, prepared)
+    before = run.read_claim_file(spark, paths).collect()
+    assert not {r.destination for r in before} & set(CFG.deferred)
+
+    added = run.catch_up(spark, tables, state, CFG, prepared=prepared).collect()
+    ledger, filed = (df.collect() for df in _state_rows(spark, paths))
+    assert added and {r.destination for r in added} <= set(CFG.deferred)
+    assert len({quarter_bounds(r.exportdate) for r in added}) > 1
+    assert Counter(filed) == Counter(before) + Counter(added)
+    assert len({r.serialnumber for r in filed}) == len(filed)
+
+    assert run.catch_up(spark, tables, state, CFG, prepared=prepared).count() == 0
+    ledger2, filed2 = (df.collect() for df in _state_rows(spark, paths))
+    assert Counter(ledger) == Counter(ledger2) and Counter(filed) == Counter(filed2)
+
+
+def test_claimed_duty_counts_each_claim_once(spark):
+    claims = frame(spark, [claim_row(s) for s in ("a", "b", "c", "d")]).withColumns({
+        "unit_1": F.when(F.col("serialnumber") != "c", F.lit("10.05")).cast("decimal(18,2)"),
+        "entry_no": F.when(F.col("serialnumber") != "d", F.lit("E1")),
+    })
+    lines = spark.createDataFrame(
+        [("E1", None, "H1", None, "10.05", None, "0.100000", None), ("E1", None, "H1", None, "10.05", None, "0.050000", "0.200000"),
+         ("E1", None, "H1", None, None, None, "0.500000", None)],
+        "entry_no string, stylecode string, hs_code string, hs_code2 string, unit_1 string, description string,"
+        " adv_rate string, adv_rate2 string")
+    for name, kind in (("unit_1", "decimal(18,2)"), ("adv_rate", "decimal(18,6)"), ("adv_rate2", "decimal(18,6)")):
+        lines = lines.withColumn(name, F.col(name).cast(kind))
+    # a and b: 10.05 * 0.25 each; c has no unit value, d names no known line.
+    rows = audits.claimed_duty_by_quarter(claims, lines).collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2023, 10, 1), 0, 4, Decimal("5.03"), 2)]
