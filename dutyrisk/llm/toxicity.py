@@ -91,11 +91,18 @@ class ToxicityModel:
         return self.__dict__ | {"_words": None}
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and the maximal segments with their sums."""
+        """Number of words, and the maximal segments with their sums.
+
+        Log-odds tell what it means that a document holds a word, so only the
+        word's first place in a text has them; repeats add no evidence.
+        """
         if self._words is None:
             self._words = WordScores(self.log_odds)
         words = (text or "").lower().split()
-        return len(words), segments(np.fromiter(map(self._words.__getitem__, words), np.float64, len(words)))
+        first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+        scores = np.full(len(words), -DRIFT)
+        scores[list(first.values())] = list(map(self._words.__getitem__, first))
+        return len(words), segments(scores)
 
     def surprise(self, total: np.ndarray, words: int) -> np.ndarray:
         """Minus the logarithm of the number of segments this good expected by chance."""
