@@ -142,16 +142,16 @@ def _log_odds(sample: DataFrame, max_units: int) -> dict[str, float]:
         .where("clean + toxic >= 2").orderBy(F.desc(F.col("clean") + F.col("toxic")), "unit").limit(max_units).collect()
     )
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    share: dict[str, float] = {}
+    # Toxic and clean share of each unit. Both are kept: next to 1, a share leaves no room for the other.
+    shares: dict[str, tuple[float, float]] = {}
     for row in sorted(rows, key=lambda r: (len(r.unit), r.unit.endswith("$"))):
-        toxic, clean = row.toxic / sizes.get(1, 1), row.clean / sizes.get(0, 1)
-        seen = row.toxic + row.clean
-        toxic = seen * toxic / (toxic + clean)
+        rates, seen = (row.toxic / sizes.get(1, 1), row.clean / sizes.get(0, 1)), row.toxic + row.clean
         word = row.unit.removesuffix("$")
-        stems = [s for s in reversed(units(word)[:-1]) if s in share and s != row.unit]
-        prior = share[stems[0]] if stems else 0.5
-        share[row.unit] = (toxic + PRIOR * prior) / (seen + PRIOR)
-    return {u: float(np.log(p / (1 - p))) for u, p in share.items()}
+        stems = [s for s in reversed(units(word)[:-1]) if s in shares and s != row.unit]
+        prior = shares[stems[0]] if stems else (0.5, 0.5)
+        toxic, clean = ((seen * r / sum(rates) + PRIOR * p) / (seen + PRIOR) for r, p in zip(rates, prior))
+        shares[row.unit] = toxic, clean
+    return {u: float(np.log(toxic / clean)) for u, (toxic, clean) in shares.items()}
 
 
 def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
