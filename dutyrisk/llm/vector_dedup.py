@@ -126,7 +126,9 @@ def vector_groups(
     rows = vectors.select(
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.when(usable, F.col(vector_col)).alias("vector"))
     comparable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
-    keyed = rows.withColumn("key", F.when(comparable, F.xxhash64("label", "vector"))).drop("vector", "label")
+    # Two hashes: one alone would meet another vector's by chance in a table of billions.
+    content = F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "label", "vector"))
+    keyed = rows.withColumn("key", F.when(comparable, content)).drop("vector", "label")
     classes = staging.stage(
         rows.where(comparable).groupBy("label", "vector")
         .agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
@@ -148,7 +150,7 @@ def vector_groups(
     roots = connected_components(found.where("linked is not null").select("class_id", "linked"), staging)
     linked = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     groups = staging.stage(
-        classes.select("class_id", "copies", F.xxhash64("label", "vector").alias("key"))
+        classes.select("class_id", "copies", content.alias("key"))
         .join(linked, "class_id", "left")
         .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
