@@ -153,9 +153,7 @@ def unmatched_quarter_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     prep, paths = _prepared(spark, base_dir, "unmatched_quarter_exports", cfg)
     replace_table(d.build_candidates(prep.eligible, prep.imports, cfg), paths.candidates)
     candidates = spark.read.parquet(paths.candidates)
-    return audits.unmatched_quarter_exports(
-        prep.eligible, candidates, prep.imports.ranked, prep.imports.substitutions, cfg
-    )
+    return audits.unmatched_quarter_exports(prep.eligible, candidates, prep.imports.ranked, cfg)
 
 
 def top_export_destinations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -61,6 +60,7 @@ COMMITS = T.StructType([
     T.StructField("number", T.LongType()),
     T.StructField("slice", T.StringType()),
     T.StructField("folders", T.ArrayType(T.StringType())),
+    T.StructField("load", T.StringType()),
 ])
 
 
@@ -75,7 +75,7 @@ class SlicedTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _commits(self) -> list:
-        """Commit records in order: a row per load, each naming a few folders."""
+        """Commit records in order: a row per load and slice, each naming a few folders."""
         try:
             return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits").orderBy("number").collect()
         except AnalysisException as err:
@@ -83,25 +83,51 @@ class SlicedTable:
                 return []
             raise
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """The current rows of one slice, or of all; a table never written is empty."""
+    def _commit(self, folders: dict[str, list[str]], load: str | None = None) -> None:
+        """Switch slices to their new folders, all at once: the records are one file."""
+        number = max((c.number for c in self._commits()), default=-1) + 1
+        records = [(number, name, paths, load) for name, paths in folders.items()]
+        self.spark.createDataFrame(records, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{f}" for f in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def _folders(self, name: str) -> list[str]:
+        return {c.slice: c.folders for c in self._commits()}.get(name, [])
+
+    def loaded(self, load: str) -> bool:
+        """Whether a load of this name has been committed."""
+        return any(c.load == load for c in self._commits())
+
+    def read(self, *names: str) -> DataFrame:
+        """The current rows of the named slices, or of all; a table never written is empty."""
         current = {c.slice: c.folders for c in self._commits()}
-        folders = [f"{self.root}/{f}" for n, fs in current.items() if name in (None, n) for f in fs]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+        return self._stored([f for n, fs in current.items() if not names or n in names for f in fs])
 
-    def _write(self, name: str, rows: DataFrame, keep: bool) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"data/{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}")
-        commits = self._commits()
-        kept = {c.slice: c.folders for c in commits}.get(name, []) if keep else []
-        record = (commits[-1].number + 1 if commits else 0, name, [*kept, folder])
-        self.spark.createDataFrame([record], COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+        self._commit({name: [*kept, folder]})
+        return self._stored([folder])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole slice; no rows leave it empty. Returns them as stored."""
-        return self._write(name, rows, keep=False)
+        return self._write(name, rows, [])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a slice. Returns them as stored."""
-        return self._write(name, rows, keep=True)
+        return self._write(name, rows, self._folders(name))
+
+    def replace_each(self, names: list[str], rows: DataFrame, slice_of: Column, load: str | None = None) -> None:
+        """Make ``rows`` the whole content of several slices at once.
+
+        ``slice_of`` tells a row's slice, one of ``names``; slices without rows
+        become empty. ``load`` names the load, for ``loaded``.
+        """
+        folder, column = f"data/{uuid.uuid4().hex}", "_slice"
+        (rows.select(*self.schema.fieldNames(), slice_of.alias(column)).hint("rebalance", column)
+         .write.partitionBy(column).parquet(f"{self.root}/{folder}"))
+        written = T.StructType([*self.schema.fields, T.StructField(column, T.StringType())])
+        filled = self.spark.read.schema(written).parquet(f"{self.root}/{folder}").select(column).distinct().collect()
+        self._commit({name: [] for name in names} | {r[0]: [f"{folder}/{column}={r[0]}"] for r in filled}, load)

@@ -118,3 +118,52 @@ def test_a_failed_replacement_leaves_the_old_slice(spark):
     assert stored.read("a").count() == 6
     stored.replace("a", spark.range(0).toDF("n"))
     assert (stored.read("a").count(), stored.read().count()) == (0, 1)
+
+
+def test_several_slices_switch_at_once_and_others_stay(spark):
+    stored = SlicedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), T.StructType([T.StructField("n", T.LongType())]))
+    tens = F.floor(F.col("n") / 10).cast("string")
+    stored.replace_each(["0", "1", "2"], spark.range(30).toDF("n"), tens, "first")
+    untouched = stored.read("2").inputFiles()
+    stored.replace_each(["0", "1"], spark.range(12, 15).toDF("n"), tens)
+    assert sorted(r.n for r in stored.read().collect()) == [12, 13, 14, *range(20, 30)]
+    assert stored.read("2").inputFiles() == untouched and stored.read("0").count() == 0
+    assert stored.loaded("first") and not stored.loaded("second")
+
+
+def test_conversions_without_a_rate(spark):
+    rows = [chargeback(1, "A", "8", currency="EUR"), chargeback(2, "B", "8", currency="EUR", receivedate=dt.date(2024, 2, 11)),
+            chargeback(3, "C", "5"), chargeback(4, "D", "5", currency=None)]
+    rates = table(spark, "fx_rates", dict(code="EUR", updatedate=DAY, name="Euro", rate=Decimal("0.5")))
+    converted = c.converted_chargebacks(table(spark, "chargebacks", *rows), rates)
+    assert {r.id: r.amount for r in converted.collect()} == {1: 16, 2: 8, 3: 5, 4: 5}
+    assert {(r.id, r.amount_original, r.amount) for r in c.default_rate_conversions(converted).collect()} == {(2, 8, 8), (3, 5, 5), (4, 5, 5)}
+
+
+def test_guarantor_approvals_match_any_spelling(spark):
+    orders = table(spark, "sales_orders", *[dict(transactionid=f"T{n}", invoicenum=i) for n, i in enumerate(("INV1", "INV2", None))])
+    actions = table(spark, "order_actions", *[dict(invoice=" inv1", action=CFG.approval_action)] * 2,
+                    dict(invoice="INV2", action="Called"), dict(action=CFG.approval_action))
+    assert sorted(tuple(r) for r in c.guarantor_approvals(orders, actions, CFG).select("transactionid", "guarantor_approved").collect()) == [
+        ("T0", "Yes"), ("T1", "No"), ("T2", "No")]
+
+
+def test_chargeback_summaries(spark):
+    money = ("cb_received", "amount_dropped", "amount_chargedback", "cb_at_risk")
+    march = dt.date(2024, 3, 1)
+    rows = [(1, DAY, "R", "US", "Ann", "Fraud", "Dropped", "10", "10", "0", "0"), (2, DAY, "R", "US", "Ann", "Fraud", None, "5", "0", "0", "5"),
+            (3, DAY, "R", None, "", "Fraud", None, "7", "0", "0", "7"), (4, march, "R", "US", "", None, None, None, "0", "0", None)]
+    given = spark.createDataFrame(rows, "id long, receivedate date, site string, region string, verifiedby string,"
+                                  " standardized_reason_code string, status string, " + ", ".join(f"{m} string" for m in money))
+    given = given.withColumns({m: F.col(m).cast("decimal(18,4)") for m in money})
+
+    def found(df):
+        return {tuple(r) for r in df.collect()}
+
+    february = dt.date(2024, 2, 1)
+    assert found(c.monthly_chargeback_exposure(given)) == {
+        (february, "R", "US", 2, 15, 10, 0, 5), (february, "R", None, 1, 7, 0, 0, 7), (march, "R", "US", 1, None, 0, 0, None)}
+    assert found(c.verifier_chargeback_summary(given)) == {("Ann", 2, 2, 15, 5), ("", 2, 2, 7, 7)}
+    assert found(c.reason_code_summary(given)) == {("Fraud", "Dropped", 1, 10, 0), ("Fraud", None, 2, 12, 12), (None, None, 1, None, None)}
+    assert found(c.exposure_quantiles(given)) == {(february, 3, 5.0, 7.0), (march, 1, None, None)}
+    assert c.exposure_quantiles(given.limit(0)).count() == 0

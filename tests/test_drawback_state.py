@@ -12,7 +12,7 @@ from dutyrisk.config import DrawbackConfig, quarter_bounds
 from dutyrisk.plans import drawback as d
 from dutyrisk.plans import drawback_audits as audits
 from dutyrisk.plans import drawback_run as run
-from dutyrisk.sources.schemas import CLAIM
+from dutyrisk.sources.schemas import CLAIM, ELIGIBLE
 from dutyrisk.sources.tables import DRAWBACK_INPUTS, read_tables
 
 R = dt.date(2024, 5, 1)
@@ -168,3 +168,72 @@ def test_claimed_duty_counts_each_claim_once(spark):
     # a and b: 10.05 * 0.25 each; c has no unit value, d names no known line.
     rows = audits.claimed_duty_by_quarter(claims, lines).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2023, 10, 1), 0, 4, Decimal("5.03"), 2)]
+
+
+NOV, Q4, Q3 = dt.date(2023, 11, 1), dt.date(2023, 10, 1), dt.date(2023, 7, 1)
+
+
+def exports(spark, *rows):
+    """Eligible exports given by their set columns; the others are null."""
+    values = [{"isportfolio": 1, "exportdate": NOV} | r for r in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in ELIGIBLE.fieldNames()) for r in values], ELIGIBLE)
+
+
+def results(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def test_unmatched_exports_say_why(spark):
+    eligible = exports(
+        spark, dict(serialnumber="s1", stylecode="A"), dict(serialnumber="s2", stylecode="A"), dict(serialnumber="s3", stylecode="B"),
+        dict(serialnumber="s4"), dict(serialnumber="s5", stylecode=""), dict(serialnumber="s6", stylecode="B", isportfolio=0),
+        dict(serialnumber="s7", stylecode="B", exportdate=dt.date(2023, 9, 30)))
+    imports = spark.createDataFrame([("A",), ("A",), (None,)], "stylecode string")
+    got = audits.unmatched_quarter_exports(eligible, frame(spark, [claim_row("s1")]), imports, CFG)
+    assert {r.serialnumber: r.reason for r in got.collect()} == {
+        "s2": "no_dutiable_entry", "s3": "no_import_for_style", "s4": "no_style", "s5": "no_style"}
+
+
+def test_receipt_export_lags_ignore_missing_receipts(spark):
+    eligible = exports(spark, *[dict(receivedate=NOV - dt.timedelta(days=n)) for n in (10, 20, 30)], dict(),
+                       dict(exportdate=dt.date(2023, 7, 5), receivedate=Q3))
+    assert results(audits.receipt_export_lag_quantiles(eligible)) == Counter([(Q4, 3, 20, 30), (Q3, 1, 4, 4)])
+
+
+def test_ledger_summaries(spark):
+    earlier = dt.date(2024, 2, 1)
+    ledger = frame(spark, [
+        claim_row("s1", "CA"), claim_row("s1", "CA", pull=earlier), claim_row("s2", "PR"), claim_row("s3", "GB"),
+        claim_row("s3", "GB"), claim_row("s4", None), claim_row("s5", "MX", export=None)])
+    assert results(d.ledger_special_audit(ledger, CFG)) == Counter([(Q4, 3, 2, 2), (None, 1, 1, 1)])
+    assert results(audits.approx_claimed_serials_by_month(ledger, CFG)) == Counter([(NOV, True, 3, 2), (NOV, False, 3, 2)])
+
+
+def test_claim_file_violations(spark):
+    valid = frame(spark, [claim_row("s1"), claim_row("s2", None)])
+    assert audits.claim_file_violations(valid).count() == 0
+    broken = frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s2", price="0.00", tracking=""),
+                           claim_row("s3", price=None), claim_row("s4", tracking=None), claim_row(None)])
+    found = audits.claim_file_violations(broken).select("serialnumber", "reason")
+    assert results(found) == Counter({("s1", "repeated_serial"): 2, ("s2", "no_price"): 1, ("s2", "no_tracking"): 1,
+                                      ("s3", "no_price"): 1, ("s4", "no_tracking"): 1})
+
+
+def test_claim_value_by_destination(spark):
+    claims = frame(spark, [claim_row("s1", price="2.50"), claim_row("s1", price="1.00"), claim_row("s2", price=None),
+                           claim_row("s3", None), claim_row("s4", export=Q3)])
+    claims = claims.withColumn("substituted", F.when(F.col("serialnumber") == "s2", 1).otherwise(0))
+    assert results(audits.claim_value_by_destination(claims)) == Counter([
+        (Q4, "GB", 3, 2, Decimal("3.50"), 1), (Q4, None, 1, 1, Decimal("10.00"), 0), (Q3, "GB", 1, 1, Decimal("10.00"), 0)])
+
+
+def test_reexported_claims_left_again_later(spark):
+    later = dt.date(2024, 1, 5)
+    latest = spark.createDataFrame([("s1", later, "FR"), ("s2", NOV, "GB"), ("s3", None, None), ("s9", later, "FR")],
+                                   "serialnumber string, exportdate date, customercountrycode string")
+    known = [F.col(c) if c in latest.columns else F.lit(None).cast("string").alias(c) for c in d.ENRICHED_COLUMNS]
+    summary = latest.select(
+        F.col("serialnumber").alias("serialnumber_join"), F.struct(*known).alias("latest"), F.lit(0).alias("firstshipmentcountry_us"),
+        F.lit(None).alias("firstintlshipmentdate"), F.lit(1).alias("dispatches"))
+    claims = frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s2"), claim_row("s3"), claim_row("s4")])
+    assert results(audits.reexported_claimed_serials(claims, summary)) == Counter([("s1", NOV, later, "FR")])
