@@ -6,6 +6,9 @@ beginning, so new forms of a known stem count too. A linear scan finds all
 maximal segments of a text whose summed log-odds stand out. Chance segments
 follow an extreme-value distribution, which turns a segment's sum and the
 text's length into the number of such segments expected by chance.
+
+Passages are judged by all their words. For the text as a whole a word counts
+once, as log-odds tell what it means that a document holds a word at all.
 """
 
 from __future__ import annotations
@@ -77,12 +80,32 @@ class WordScores(dict):
 
 
 @dataclass
-class ToxicityModel:
-    """Log-odds of words, the extreme-value law of chance segments, and the final scale."""
+class ExtremeValues:
+    """The law of the best chance segment: P(best <= x) = exp(-chance * words * exp(-rate * x))."""
 
-    log_odds: dict[str, float]
     rate: float = 1.0
     chance: float = 0.1
+
+    def surprise(self, sums: list[float], words: int) -> np.ndarray:
+        """Minus the logarithm of the number of segments this good expected by chance."""
+        return self.rate * np.array(sums, float) - np.log(self.chance * max(words, 1))
+
+    def weigh(self, sums: list[float], words: int) -> float:
+        """The surprise of all segments that chance does not explain, on a log scale."""
+        return float(np.log1p(np.maximum(self.surprise(sums, words), 0).sum()))
+
+
+@dataclass
+class ToxicityModel:
+    """Log-odds of words, the laws of chance segments, and the final scale.
+
+    Segments follow one law with all their words, and another with each word
+    of the text counted once.
+    """
+
+    log_odds: dict[str, float]
+    all_words: ExtremeValues = field(default_factory=ExtremeValues)
+    once: ExtremeValues = field(default_factory=ExtremeValues)
     slope: float = 1.0
     offset: float = -3.0
     _words: WordScores | None = field(default=None, repr=False)
@@ -90,34 +113,31 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_words": None}
 
-    def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and the maximal segments with their sums.
+    def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]], list[float]]:
+        """Number of words, the maximal segments with their sums, and the sums with each word counted once.
 
-        Log-odds tell what it means that a document holds a word, so only the
-        word's first place in a text has them; repeats add no evidence.
+        A word counts where it stands in the greatest segment that holds it,
+        so a dense passage keeps words that also occur elsewhere.
         """
         if self._words is None:
             self._words = WordScores(self.log_odds)
         words = (text or "").lower().split()
-        first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
-        scores = np.full(len(words), -DRIFT)
-        scores[list(first.values())] = list(map(self._words.__getitem__, first))
-        return len(words), segments(scores)
-
-    def surprise(self, total: np.ndarray, words: int) -> np.ndarray:
-        """Minus the logarithm of the number of segments this good expected by chance."""
-        return self.rate * total - np.log(self.chance * max(words, 1))
-
-    def weigh(self, sums: list[float], words: int) -> tuple[float, np.ndarray]:
-        """The surprise of all segments that chance does not explain, on a log scale, and that of each."""
-        surprises = self.surprise(np.array(sums or [0.0]), words)
-        return float(np.log1p(np.maximum(surprises, 0).sum())), surprises
+        scores = np.fromiter(map(self._words.__getitem__, words), float, len(words))
+        found = segments(scores)
+        places = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+        if len(places) == len(words):
+            return len(words), found, [s for *_, s in found]
+        for first, end, _ in sorted(found, key=lambda f: f[2]):
+            places.update(zip(reversed(words[first:end]), range(end - 1, first - 1, -1)))
+        counted, once = list(places.values()), np.full(len(words), -DRIFT)
+        once[counted] = scores[counted]
+        return len(words), found, [s for *_, s in segments(once)]
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """What a text's segments weigh, and the significant passages."""
-        words, found = self.passages(text)
-        total, surprises = self.weigh([s for _, _, s in found], words)
-        return total, [(a, b, float(x)) for (a, b, _), x in zip(found, surprises) if x > 0]
+        words, found, once = self.passages(text)
+        surprises = self.all_words.surprise([s for *_, s in found], words)
+        return self.once.weigh(once, words), [(a, b, float(x)) for (a, b, _), x in zip(found, surprises) if x > 0]
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
@@ -154,17 +174,14 @@ def _log_odds(sample: DataFrame, max_units: int) -> dict[str, float]:
     return {u: float(np.log(toxic / clean)) for u, (toxic, clean) in shares.items()}
 
 
-def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
-    """Maximum-likelihood rate and chance factor of the best segments of clean texts.
-
-    P(best <= x) = exp(-chance * words * exp(-rate * x)).
-    """
+def _extreme_values(best: np.ndarray, words: np.ndarray) -> ExtremeValues:
+    """The law with maximum likelihood for the best segments of clean texts."""
     def fitted(rate: float) -> tuple[float, float]:
         chance = len(best) / (words * np.exp(-rate * best)).sum()
         return len(best) * np.log(chance * rate) - rate * best.sum(), chance
 
     rate = max(np.geomspace(0.1, 5, 80), key=lambda r: fitted(r)[0])
-    return float(rate), float(fitted(rate)[1])
+    return ExtremeValues(float(rate), float(fitted(rate)[1]))
 
 
 def _logistic(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -191,7 +208,7 @@ def train_toxicity(
 
     ``labelled`` has an ``id`` and a ``label`` of 1 (toxic) or 0. Two thirds of
     the documents give the log-odds of up to ``max_units`` words and stems;
-    the rest, which these have not seen, the law of chance segments and the
+    the rest, which these have not seen, the laws of chance segments and the
     scale of the score; the log-odds are then taken from all of them. Without labelled documents nothing counts as toxic.
     """
     staging = Staging(docs.sparkSession, checkpoint_root(docs.sparkSession))
@@ -203,24 +220,26 @@ def train_toxicity(
         for batch in batches:
             found = [model.passages(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("label"), pa.array([n for n, _ in found], pa.int64()),
-                pa.array([[s for _, _, s in f] for _, f in found], pa.list_(pa.float64()))],
-                names=["id", "label", "words", "sums"])
+                batch.column("id"), batch.column("label"), pa.array([n for n, _, _ in found], pa.int64()),
+                pa.array([max((s for *_, s in f), default=0.0) for _, f, _ in found], pa.float64()),
+                pa.array([once for *_, once in found], pa.list_(pa.float64()))],
+                names=["id", "label", "words", "best", "sums"])
 
     held_back = (
         sample.where(calibrates).select("id", F.col("label").cast("int"), "text")
-        .mapInArrow(best_segment, f"id {docs.schema[id_col].dataType.simpleString()}, label int, words long, sums array<double>")
-        .orderBy("id").select("label", "words", F.slice(F.sort_array("sums", asc=False), 1, 64).alias("sums")).collect()
+        .mapInArrow(best_segment, f"id {docs.schema[id_col].dataType.simpleString()}, label int, words long, best double, sums array<double>")
+        .orderBy("id").select("label", "words", "best", F.slice(F.sort_array("sums", asc=False), 1, 64).alias("sums")).collect()
     )
-    # The law and the scale come from words not fitted on these texts; then all texts count for the words.
+    # The laws and the scale come from words not fitted on these texts; then all texts count for the words.
     model = ToxicityModel(_log_odds(sample, max_units))
     staging.cleanup()
     clean = [r for r in held_back if r.label == 0 and r.words]
     if not clean or len(clean) == len(held_back):
         return model
-    model.rate, model.chance = _extreme_values(
-        np.array([max([0.0, *r.sums]) for r in clean]), np.array([r.words for r in clean], float))
-    evidence = [model.weigh(r.sums, r.words)[0] for r in held_back]
+    words = np.array([r.words for r in clean], float)
+    model.all_words = _extreme_values(np.array([r.best for r in clean]), words)
+    model.once = _extreme_values(np.array([max([0.0, *r.sums]) for r in clean]), words)
+    evidence = [model.once.weigh(r.sums, r.words) for r in held_back]
     labels, share = np.array([r.label for r in held_back], float), label_share(labelled)
     weights = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     model.slope, model.offset = _logistic(np.array(evidence), labels, weights)
