@@ -43,8 +43,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, those of small sources up to twice."""
-    return mix_sources(docs, max_repeats=2.0).select(docs.columns)
+    """Every document once, those of small sources up to twice, in mixed order.
+
+    Packing fills sequences in the order of the rows, so sources alternate
+    within them and the copies of a document stand far apart.
+    """
+    return mix_sources(docs, max_repeats=2.0).orderBy("mix_block", "mix_order").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
