@@ -184,6 +184,17 @@ def _extreme_values(best: np.ndarray, words: np.ndarray) -> ExtremeValues:
     return ExtremeValues(float(rate), float(fitted(rate)[1]))
 
 
+def evidence_of(measured: DataFrame, law: ExtremeValues) -> DataFrame:
+    """``label`` and ``evidence`` of texts, from their ``words`` and the ``sums`` of all their segments."""
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(batch.column("sums"), batch.column("words").to_pylist())
+            evidence = pa.array([law.weigh(sums.as_py(), words) for sums, words in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), evidence], names=["label", "evidence"])
+
+    return measured.select("label", "words", "sums").mapInArrow(weigh, "label int, evidence double")
+
+
 def _logistic(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and offset by Newton steps with a slight ridge."""
     x, w = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2)
@@ -220,29 +231,31 @@ def train_toxicity(
         for batch in batches:
             found = [model.passages(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("label"), pa.array([n for n, _, _ in found], pa.int64()),
+                batch.column("label"), pa.array([n for n, _, _ in found], pa.int64()),
                 pa.array([max((s for *_, s in f), default=0.0) for _, f, _ in found], pa.float64()),
                 pa.array([once for *_, once in found], pa.list_(pa.float64()))],
-                names=["id", "label", "words", "best", "sums"])
-
-    held_back = (
-        sample.where(calibrates).select("id", F.col("label").cast("int"), "text")
-        .mapInArrow(best_segment, f"id {docs.schema[id_col].dataType.simpleString()}, label int, words long, best double, sums array<double>")
-        .orderBy("id").select("label", "words", "best", F.slice(F.sort_array("sums", asc=False), 1, 64).alias("sums")).collect()
-    )
+                names=["label", "words", "best", "sums"])
+
+    # Only a few numbers a text are collected; its segments, which can be many, stay stored.
+    measured = staging.stage(
+        sample.where(calibrates).select(F.col("label").cast("int"), "text")
+        .mapInArrow(best_segment, "label int, words long, best double, sums array<double>"), "measured")
+    once = F.coalesce(F.array_max("sums"), F.lit(0.0)).alias("once")
+    held_back = measured.select("label", "words", "best", once).orderBy("label", "words", "best", "once").collect()
     # The laws and the scale come from words not fitted on these texts; then all texts count for the words.
     model = ToxicityModel(_log_odds(sample, max_units))
-    staging.cleanup()
     clean = [r for r in held_back if r.label == 0 and r.words]
     if not clean or len(clean) == len(held_back):
+        staging.cleanup()
         return model
     words = np.array([r.words for r in clean], float)
     model.all_words = _extreme_values(np.array([r.best for r in clean]), words)
-    model.once = _extreme_values(np.array([max([0.0, *r.sums]) for r in clean]), words)
-    evidence = [model.once.weigh(r.sums, r.words) for r in held_back]
-    labels, share = np.array([r.label for r in held_back], float), label_share(labelled)
+    model.once = _extreme_values(np.array([r.once for r in clean]), words)
+    weighed = evidence_of(measured, model.once).orderBy("label", "evidence").collect()
+    staging.cleanup()
+    labels, share = np.array([r.label for r in weighed], float), label_share(labelled)
     weights = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
-    model.slope, model.offset = _logistic(np.array(evidence), labels, weights)
+    model.slope, model.offset = _logistic(np.array([r.evidence for r in weighed]), labels, weights)
     return model
 
 
