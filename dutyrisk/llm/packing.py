@@ -8,9 +8,7 @@ when one too many is open, the fullest is closed.
 
 from __future__ import annotations
 
-import functools
-import json
-import struct
+from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyrisk.llm.byte_level import ByteLevelTokens
+
 #: Documents answered per output batch; bounds a worker's memory.
 BATCH_DOCUMENTS = 512
-#: Chunks whose ids a worker remembers. The first ones seen stay: they are the frequent ones.
-CACHED_CHUNKS = 1_200_000
 
 
 class OpenSequences:
@@ -60,82 +58,6 @@ class OpenSequences:
         return sequence, self.length - free
 
 
-#: How byte-level tokenizers cut a text before they merge bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def ranked_encoding(config: dict):
-    """A byte-level tokenizer as a tiktoken encoding, several times as fast on short texts.
-
-    tiktoken merges by token id, so ids must rise in the order of the merges;
-    otherwise there is none.
-    """
-    import tiktoken
-
-    vocabulary, merges = config["model"]["vocab"], config["model"]["merges"]
-    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-    # Visible bytes are written as themselves, the others as the characters from 256 on.
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    written = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    special = {t["content"] for t in config.get("added_tokens") or []}
-    if merged != sorted(merged) or max(vocabulary[c] for c in written) > merged[0]:
-        return None
-    ranks = {bytes(written[c] for c in token): rank for token, rank in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("ranked", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-
-
-class TokenIds(dict):
-    """Little-endian 32-bit token ids of a text.
-
-    A byte-level tokenizer never joins characters across a space that follows
-    a visible character, so texts are cut there and the ids of each chunk are
-    remembered. Texts with longer runs of white space, or that spell a special
-    token, and all texts of other kinds of tokenizers are encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        import re
-
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        config = json.loads(tokenizer_json)
-        split = config.get("pre_tokenizer") or {}
-        self.by_chunk = (
-            split.get("type") == "ByteLevel" and split.get("use_regex", True)
-            and not split.get("add_prefix_space") and not config.get("normalizer")
-        )
-        self.ranked = ranked_encoding(config) if self.by_chunk else None
-        special = [re.escape(t["content"]) for t in config.get("added_tokens") or []]
-        self.whole = re.compile("|".join([r" (?=\s|\Z)(?<=\s )", *special]))
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, chunk: str) -> bytes:
-        if self.ranked is None:
-            ids = self.encode(" " + chunk)
-        else:
-            ranks = self.ranked.encode_ordinary(" " + chunk)
-            ids = struct.pack(f"<{len(ranks)}I", *ranks)
-        if len(self) < CACHED_CHUNKS:
-            self[chunk] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        if not self.by_chunk or self.whole.search(text):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
-
-
-@functools.lru_cache(maxsize=1)
-def token_ids(tokenizer_json: str) -> TokenIds:
-    return TokenIds(tokenizer_json)
-
-
 def piece_lengths(tokens: int, sequence_length: int) -> list[int]:
     """Full pieces behind a first piece that may be shorter."""
     full, first = divmod(tokens, sequence_length)
@@ -167,7 +89,6 @@ def pack_documents(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    end = struct.pack("<I", end_id)
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
         T.StructField(id_col, id_type),
@@ -180,14 +101,14 @@ def pack_documents(
     ])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_ids(tokenizer_json)
+        encoder = ByteLevelTokens(tokenizer_json)
         open_ones = OpenSequences(sequence_length, open_sequences, TaskContext.get().partitionId() << 40)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH_DOCUMENTS):
                 batch = whole.slice(at, BATCH_DOCUMENTS)
                 rows, out = [], []
                 for row, text in enumerate(batch.column(1)):
-                    ids = encoder.of(text.as_py() or "") + end
+                    ids = array("I", [*encoder.encode(text.as_py() or ""), end_id]).tobytes()
                     start = 0
                     for piece, size in enumerate(piece_lengths(len(ids) // 4, sequence_length)):
                         rows.append(row)

@@ -17,9 +17,12 @@ from dutyrisk.llm.quality import score_quality, train_quality
 from dutyrisk.llm.secrets import find_secrets
 from dutyrisk.llm.simhash import simhash_groups
 from dutyrisk.llm.source_mixing import mix_sources
+from dutyrisk.llm.token_alignment import align_tokens, weigh_links
 from dutyrisk.llm.toxicity import score_toxicity, train_toxicity
 from dutyrisk.llm.vector_dedup import vector_groups
 from dutyrisk.llm.vector_search import top_products
+from dutyrisk.llm.web_archive import capture_history, read_archives, write_archives
+from dutyrisk.sources.sinks import Staging, checkpoint_root
 from dutyrisk.sources.tables import table_path
 
 #: Ends each document of the byte-level vocabulary used here.
@@ -30,8 +33,8 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -117,3 +120,24 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
     counts = map(count, ("assign", "access", "hex"))
     return found.select("doc_id", *counts, F.sha2(joined("known").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of two vocabularies linked over the same bytes, and how common each document's links are."""
+    aligned = align_tokens(table(spark, base_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    numbers = {c: F.col(c).cast("long") for c in ("n_a", "n_b", "n_groups")}
+    return weigh_links(aligned, numbers | {"groups_sha256": groups}).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as its archive record tells of it, in the order of the capture history.
+
+    The pages come without capture times; their archives carry one date.
+    """
+    archives = f"{Staging(spark, checkpoint_root(spark)).root}/archives"
+    write_archives(table(spark, base_dir, "pages"), archives, captured_at=F.lit("2024-01-01").cast("timestamp"))
+    return capture_history(read_archives(spark, archives)).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url_key", "captured_at", "place")
