@@ -55,22 +55,18 @@ class PieceTokens:
 
 def groups_of(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> list[tuple[list[int], list[int]]]:
     """Two tokenisations of the same bytes, cut wherever tokens of both end."""
-    if len(a) == 1 or len(b) == 1:
-        return [(a, b)]
-    groups = []
-    next_a = next_b = first_a = first_b = 0
-    while next_a < len(a):
-        ahead = lengths_a[a[next_a]]  # bytes that the first side has taken and the second has not
-        next_a += 1
-        while ahead:
-            if ahead > 0:
-                ahead -= lengths_b[b[next_b]]
-                next_b += 1
-            else:
-                ahead += lengths_a[a[next_a]]
-                next_a += 1
-        groups.append((a[first_a:next_a], b[first_b:next_b]))
-        first_a, first_b = next_a, next_b
+    groups, rest = [], iter(b)
+    own_a, own_b, ahead = [], [], 0  # bytes that the first side has taken and the second has not
+    for token in a:
+        own_a.append(token)
+        ahead += lengths_a[token]
+        while ahead > 0:
+            other = next(rest)
+            own_b.append(other)
+            ahead -= lengths_b[other]
+        if not ahead:
+            groups.append((own_a, own_b))
+            own_a, own_b = [], []
     return groups
 
 
@@ -78,9 +74,9 @@ class Windows(dict):
     """Alignments of windows by their token ids; long unused ones are forgotten when memory runs short.
 
     A key spells the ids of both sides as characters from ``FIRST`` on, with
-    ``BETWEEN`` between the sides. An alignment is its groups as text, their
-    number, the linked pairs as 64-bit numbers with repeats, and how often the
-    pairs of very large groups are linked.
+    ``BETWEEN`` between the sides. An alignment is its groups as text, the linked
+    pairs as 64-bit numbers with repeats, and how often the pairs of very large
+    groups are linked.
     """
 
     FIRST, BETWEEN, END = 0x10000, 0, 1
@@ -89,28 +85,28 @@ class Windows(dict):
         super().__init__()
         self.lengths, self.older, self.held = (lengths_a, lengths_b), {}, 0
 
-    def __missing__(self, ids: str) -> tuple[str, int, bytes, dict[int, int] | None]:
+    def __missing__(self, ids: str) -> tuple[str, bytes, dict[int, int] | None]:
         found = self.older.get(ids)
         if found is None:
             a, b = ids.split(chr(self.BETWEEN))
             found = self.align([ord(c) - self.FIRST for c in a], [ord(c) - self.FIRST for c in b])
         self[ids] = found
         # Sizes of the objects behind an entry, in round figures.
-        self.held += 350 + 4 * len(ids) + len(found[0]) + len(found[2]) + 150 * len(found[3] or ())
+        self.held += 350 + 4 * len(ids) + len(found[0]) + len(found[1]) + 150 * len(found[2] or ())
         return found
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, int, bytes, dict[int, int] | None]:
-        texts, pairs, large = [], array("q"), {}
+    def align(self, a: list[int], b: list[int]) -> tuple[str, bytes, dict[int, int] | None]:
+        texts, pairs, large = [], [], {}
         for group_a, group_b in groups_of(a, b, *self.lengths):
             texts.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
             if len(group_a) * len(group_b) <= LARGE_GROUP:
-                pairs.extend([i << 32 | j for i in group_a for j in group_b])
+                pairs += [i << 32 | j for i in group_a for j in group_b]
                 continue
             times_b = Counter(group_b).items()
             for i, n in Counter(group_a).items():
                 for j, m in times_b:
                     large[i << 32 | j] = large.get(i << 32 | j, 0) + n * m
-        return ";".join(texts), len(texts), pairs.tobytes(), large or None
+        return ";".join(texts), array("q", pairs).tobytes(), large or None
 
     def forget_if_full(self) -> None:
         if self.held > REMEMBERED_BYTES // 2:
@@ -157,15 +153,16 @@ class Aligner:
         if any(b"".join(map(tokens.__getitem__, i)) != whole for tokens, i in zip(self.bytes, ids)):
             return 0, 0, 0, "", nothing, nothing
         self.windows.forget_if_full()
-        found = list(map(self.windows.__getitem__, self.windows_of([np.array(i) for i in ids], len(whole))))
-        links, times = np.unique(np.frombuffer(b"".join([f[2] for f in found]), np.int64), return_counts=True)
-        large = [f[3] for f in found if f[3]]
-        if large:
+        keys = self.windows_of([np.array(i) for i in ids], len(whole))
+        texts, pairs, large = zip(*map(self.windows.__getitem__, keys))
+        links, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+        if any(large):
             merged = Counter(dict(zip(links.tolist(), times.tolist())))
-            for more in large:
+            for more in filter(None, large):
                 merged.update(more)
             links, times = (np.fromiter(side, np.int64) for side in (merged.keys(), merged.values()))
-        return len(ids[0]), len(ids[1]), sum([f[1] for f in found]), ";".join([f[0] for f in found]), links, times
+        groups = ";".join(texts)
+        return len(ids[0]), len(ids[1]), groups.count(";") + 1, groups, links, times
 
 
 def align_tokens(

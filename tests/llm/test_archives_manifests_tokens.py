@@ -198,8 +198,8 @@ def test_very_large_groups_are_counted_by_token(texts):
     from dutyrisk.llm.token_alignment import Windows
 
     lengths = [0, 1, 2, 3]
-    groups, count, listed, large = Windows(lengths, lengths).align([1, *[2] * 300, 3], [*[2] * 302])
-    assert count == 1 and not listed and large == {1 << 32 | 2: 302, 2 << 32 | 2: 300 * 302, 3 << 32 | 2: 302}
+    groups, listed, large = Windows(lengths, lengths).align([1, *[2] * 300, 3], [*[2] * 302])
+    assert groups.count("|") == 1 and not listed and large == {1 << 32 | 2: 302, 2 << 32 | 2: 300 * 302, 3 << 32 | 2: 302}
 
 
 def test_aligned_tokens(spark, folder):
