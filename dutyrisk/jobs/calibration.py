@@ -14,6 +14,7 @@ from dutyrisk.config import CalibrationConfig
 from dutyrisk.jobs.chargebacks import default_config
 from dutyrisk.jobs.drawback import state_folder
 from dutyrisk.plans import calibration as c
+from dutyrisk.plans import fraud_scores
 from dutyrisk.sources.sinks import replace_table
 from dutyrisk.sources.tables import read_table
 
@@ -186,3 +187,16 @@ def calibration_run(
     replace_table(c.monthly_calibration(t.costs, t.reviews, t.targets, cfg), f"{out}/monthly_calibration")
     replace_table(c.chargeback_details(enriched, cfg), f"{out}/chargeback_details")
     return c.control_totals(t.reviews, t.targets, t.costs, t.latest, t.fx_rates, t.orders, t.actions, cfg)
+
+
+def calibrated_fraud_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores' dispute rates; outcomes are stored first, as fitting and applying both read them."""
+    t, cfg = _inputs(spark, base_dir)
+    path = f"{state_folder(spark, 'calibrated_fraud_probabilities')}/score_outcomes"
+    replace_table(fraud_scores.score_outcomes(t.reviews, t.latest, cfg), path)
+    return fraud_scores.calibrated_fraud_probabilities(spark.read.parquet(path))
+
+
+def acceptance_score_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cfg = _inputs(spark, base_dir)
+    return fraud_scores.acceptance_score_limits(t.reviews, t.targets, cfg)

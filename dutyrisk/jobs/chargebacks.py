@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dutyrisk.config import CalibrationConfig
 from dutyrisk.plans import calibration as c
+from dutyrisk.plans import invoice_matching
 from dutyrisk.sources.tables import read_table
 
 # Default run date of the reports.
@@ -67,3 +68,8 @@ def order_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 def invoice_spelling_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.invoice_spelling_collisions(read_table(spark, base_dir, "sales_orders"),
                                          read_table(spark, base_dir, "chargebacks"))
+
+
+def misspelt_chargeback_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return invoice_matching.misspelt_chargeback_invoices(
+        read_table(spark, base_dir, "chargebacks"), read_table(spark, base_dir, "sales_orders"))

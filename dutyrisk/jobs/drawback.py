@@ -19,6 +19,7 @@ from dutyrisk.config import DrawbackConfig
 from dutyrisk.plans import drawback as d
 from dutyrisk.plans import drawback_audits as audits
 from dutyrisk.plans import drawback_run as run
+from dutyrisk.plans import import_units
 from dutyrisk.sources.schemas import CLAIM_COLUMNS, ELIGIBLE_COLUMNS
 from dutyrisk.sources.sinks import checkpoint_root, replace_table
 from dutyrisk.sources.tables import DRAWBACK_INPUTS, read_table, read_tables
@@ -53,9 +54,8 @@ def _provenance(spark: SparkSession, base_dir: str, cfg: DrawbackConfig) -> Data
     return d.inventory_provenance(t["inventory_items"], t["po_items"], t["factory_pos"], cfg)
 
 
-def _imports(spark: SparkSession, base_dir: str) -> d.Imports:
-    return d.build_imports(read_table(spark, base_dir, "import_lines"),
-                           read_table(spark, base_dir, "filed_imports"))
+def _filed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return d.filed_import_lines(read_table(spark, base_dir, "import_lines"), read_table(spark, base_dir, "filed_imports"))
 
 
 # ---------------------------------------------------------------- stateless steps
@@ -70,7 +70,10 @@ def enriched_dispatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serial_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return d.serial_history(_enriched(spark, base_dir, default_config()))
+    """Numbers the joined dispatches, which are stored first because counting reads them too."""
+    path = f"{state_folder(spark, 'serial_history')}/enriched_dispatches"
+    replace_table(_enriched(spark, base_dir, default_config()), path)
+    return d.serial_history(spark.read.parquet(path))
 
 
 def po_style_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,20 +97,20 @@ def eligible_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ranked_import_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _imports(spark, base_dir).ranked
+    return d.rank_import_lines(_filed_lines(spark, base_dir))
 
 
 def first_dutiable_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return d.first_dutiable_entries(_imports(spark, base_dir).ranked)
+    return d.first_dutiable_entries(_filed_lines(spark, base_dir))
 
 
 def highest_duty_pos(spark: SparkSession, base_dir: str) -> DataFrame:
-    ranked = _imports(spark, base_dir).ranked
-    return d.highest_duty_pos(d.first_dutiable_entries(ranked), ranked)
+    filed = _filed_lines(spark, base_dir)
+    return d.highest_duty_pos(d.first_dutiable_entries(filed), filed)
 
 
 def substitution_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _imports(spark, base_dir).substitutions
+    return d.build_substitutions(_filed_lines(spark, base_dir))
 
 
 def _prepared(spark: SparkSession, base_dir: str, job: str,
@@ -156,6 +159,13 @@ def unmatched_quarter_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.unmatched_quarter_exports(prep.eligible, candidates, prep.imports.ranked, cfg)
 
 
+def import_quantity_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    cfg = default_config()
+    lots = import_units.import_lots(_filed_lines(spark, base_dir), _provenance(spark, base_dir, cfg))
+    exports = import_units.styled_exports(eligible_exports(spark, base_dir))
+    return import_units.import_quantity_allocation(exports, lots)
+
+
 def top_export_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.top_export_destinations(_eligible(spark, base_dir, default_config()))
 
@@ -273,19 +283,45 @@ def claim_value_by_destination(
     )
 
 
-def reexported_claimed_serials(
-    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
-) -> DataFrame:
-    claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
+def reexported_claimed_serials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims filed from the dispatches known at each run date whose items have left again since."""
+    state = state_folder(spark, "reexported_claimed_serials")
+    known_by = {"shipment_lines": run.KNOWN_BY["shipment_lines"]}
+    claim_file = run.backfill(spark, _tables(spark, base_dir), state, default_config(), known_by=known_by)
     summary = d.serial_summary(_enriched(spark, base_dir, default_config()))
     return audits.reexported_claimed_serials(claim_file, summary)
 
 
+def repeatable_drawback_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The claim file of twelve quarters, each filed from what was known at its run date."""
+    state = state_folder(spark, "repeatable_drawback_backfill")
+    return run.backfill(spark, _tables(spark, base_dir), state, default_config(), known_by=run.KNOWN_BY)
+
+
+def claim_ledger_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What repeating twelve quarterly runs with all later dispatches changes in the ledger.
+
+    Loads 1 to 12 see the dispatches known at each run date, loads 13 to 24 all of them.
+    """
+    state, tables = state_folder(spark, "claim_ledger_state_history"), _tables(spark, base_dir)
+    known_by = {"shipment_lines": run.KNOWN_BY["shipment_lines"]}
+    run.backfill(spark, tables, state, default_config(), known_by=known_by, first_load=1)
+    run.backfill(spark, tables, state, default_config(), first_load=13)
+    return run.read_ledger_history(spark, run.StatePaths(state))
+
+
 def claimed_duty_by_quarter(
     spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
 ) -> DataFrame:
     claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
-    return audits.claimed_duty_by_quarter(claim_file, _imports(spark, base_dir).ranked)
+    return audits.claimed_duty_by_quarter(claim_file, _filed_lines(spark, base_dir))
+
+
+def claims_on_later_imports(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    claim_file = run.read_claim_file(spark, state or backfill_state(spark, base_dir))
+    return audits.claims_on_later_imports(claim_file, _filed_lines(spark, base_dir))
 
 
 def deferred_claims_catchup(

@@ -168,24 +168,6 @@ def keep_unrepeated(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
-    """Rows of ``df`` with ``col NOT IN (SELECT other_col FROM other)`` under SQL rules.
-
-    A NULL in the subquery rejects every row; an empty subquery keeps every
-    row, NULL keys included; otherwise NULL keys are rejected. Uses an
-    anti-join (which Spark may sort-merge) after a bounded probe for NULL.
-    """
-    probe = other.select(F.col(other_col).alias("_k"))
-    if probe.where(F.col("_k").isNull()).limit(1).count() > 0:
-        return df.limit(0)
-    if probe.limit(1).count() == 0:
-        return df
-    keys = probe.distinct()
-    return df.where(F.col(col).isNotNull()).join(
-        keys, F.col(col) == F.col("_k"), "left_anti"
-    )
-
-
 def exists_flag(df: DataFrame, key: Column, keys: DataFrame, key_col: str, name: str) -> DataFrame:
     """Add boolean ``name``: whether ``key`` is among the distinct ``keys``."""
     k = keys.select(F.col(key_col).alias("_ek")).where(F.col("_ek").isNotNull()).distinct()

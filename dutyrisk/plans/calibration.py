@@ -157,14 +157,14 @@ TARGET_RATES = [
 ]
 
 
+def band_targets(targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
+    """The report's target rates, one row per fraud-score band: the greatest where it has several."""
+    return targets.where(F.col("rpt") == cfg.target_report).groupBy("pfraudrange").agg(*[F.max(c).alias(c) for c in TARGET_RATES])
+
+
 def targeted_orders(orders: DataFrame, targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
     """Orders with the report's acceptance targets of their band; bands without one drop out."""
-    report_targets = bounded_broadcast(
-        targets.where(F.col("rpt") == cfg.target_report).select(
-            F.col("pfraudrange").alias("_band"), *TARGET_RATES
-        ),
-        LOOKUP_ROWS,
-    )
+    report_targets = bounded_broadcast(band_targets(targets, cfg).withColumnRenamed("pfraudrange", "_band"), LOOKUP_ROWS)
     return orders.join(report_targets, F.col("pfraudrange") == F.col("_band"), "inner").drop("_band")
 
 
@@ -664,30 +664,37 @@ def reported_orders(order_reviews: DataFrame, targets: DataFrame, cfg: Calibrati
     return decided_orders(order_reviews, cfg).join(bands, "pfraudrange", "left_semi")
 
 
-def acceptance_against_target(order_reviews: DataFrame, targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
-    """Accepted share of order value beside its target, per month, band, site class and region.
+def order_segment() -> tuple[Column, Column]:
+    """The site class and region by which orders have targets."""
+    return F.when(F.col("primary_site") == 1, "primary").otherwise("other").alias("site_class"), _region().alias("region")
 
-    ``shortfall`` is the order value missing to the target, negative where
-    the target was beaten.
-    """
-    goals = targets.where(F.col("rpt") == cfg.target_report).groupBy("pfraudrange").agg(
-        *[F.max(c).alias(c) for c in TARGET_RATES])
+
+def segment_target() -> Column:
+    """The target rate of a row's site class and region, from its band's four."""
     primary, domestic = F.col("site_class") == "primary", F.col("region") == "US"
-    target = (
+    return (
         F.when(primary & domestic, F.col("primary_domestic_target"))
         .when(primary, F.col("primary_international_target"))
         .when(domestic, F.col("other_domestic_target"))
         .otherwise(F.col("other_international_target"))
-    )
+    ).cast("decimal(18,6)")
+
+
+def acceptance_against_target(order_reviews: DataFrame, targets: DataFrame, cfg: CalibrationConfig) -> DataFrame:
+    """Accepted share of order value beside its target, per month, band, site class and region.
+
+    ``shortfall`` is the order value missing to the target, negative where
+    the target was beaten.
+    """
+    goals, target = band_targets(targets, cfg), segment_target()
     accepted = F.when(F.col("cancelcategory") == SHIPPED, F.col("amount"))
     totals = reported_orders(order_reviews, targets, cfg).groupBy(
-        _month("orderdate").alias("month"), "pfraudrange",
-        F.when(F.col("primary_site") == 1, "primary").otherwise("other").alias("site_class"), _region().alias("region"),
+        _month("orderdate").alias("month"), "pfraudrange", *order_segment(),
     ).agg(_money(F.sum("amount")).alias("order_amount"), _money(F.sum(accepted)).alias("accepted_amount"))
     return totals.join(goals, "pfraudrange").select(
         "month", "pfraudrange", "site_class", "region", "order_amount", "accepted_amount",
         F.try_divide(F.col("accepted_amount").cast("double"), F.col("order_amount").cast("double")).alias("acceptance_rate"),
-        target.cast("decimal(18,6)").alias("target_rate"),
+        target.alias("target_rate"),
         F.round(target * F.col("order_amount") - F.col("accepted_amount"), 2).cast("decimal(28,2)").alias("shortfall"),
     )
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dutyrisk.config import DrawbackConfig
 from dutyrisk.functions.text import (
@@ -354,14 +355,16 @@ IMPORT_ORDER = ["import_date", "entry_no", "hs_code", "hs_code2", "adv_rate", "a
                 "unit_1", "description"]
 
 
-def ranked_import_lines(import_lines: DataFrame, filed_imports: DataFrame) -> DataFrame:
-    """Filed customs lines, style spaces removed, ranked newest first per style and PO."""
+def filed_import_lines(import_lines: DataFrame, filed_imports: DataFrame) -> DataFrame:
+    """Customs lines whose tariff code has been filed, style spaces removed."""
     filed = bounded_broadcast(
         filed_imports.where(F.col("hs_code").isNotNull()).distinct(), LOOKUP_ROWS
     )
-    lines = import_lines.join(filed, "hs_code", "left_semi").withColumn(
-        "stylecode", remove_spaces(F.col("stylecode"))
-    )
+    return import_lines.join(filed, "hs_code", "left_semi").withColumn("stylecode", remove_spaces(F.col("stylecode")))
+
+
+def rank_import_lines(lines: DataFrame) -> DataFrame:
+    """Filed customs lines ranked newest first per style and PO."""
     ranked = row_number_bucketed(
         lines,
         ["stylecode", "po_numbers"],
@@ -535,6 +538,30 @@ def claim_ledger_load(ledger: DataFrame, candidates: DataFrame, cfg: DrawbackCon
     return kept.select(*CLAIM_COLUMNS).unionByName(ledger_slice(ledger, candidates, cfg))
 
 
+LEDGER_CHANGES = T.StructType([
+    T.StructField("load", T.IntegerType()),
+    T.StructField("pull_date", T.DateType()),
+    T.StructField("quarter_start", T.DateType()),
+    *(T.StructField(f"rows_{change}", T.LongType()) for change in ("added", "removed", "kept")),
+])
+
+
+def ledger_changes(before: DataFrame, after: DataFrame, load: int, cfg: DrawbackConfig) -> DataFrame:
+    """Rows that a reload added to the run date's slice, removed from it and kept, per export quarter.
+
+    Rows are told apart by serial, export date and customs line; repeats count.
+    """
+    same = ["serialnumber", "exportdate", "entry_no", "hs_code"]
+    sides = [side.select(*same, F.lit(old).alias("_old"), F.lit(1 - old).alias("_new")) for side, old in ((before, 1), (after, 0))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*same).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    old, new = F.col("_old"), F.col("_new")
+    return counts.groupBy(quarter_start_of("exportdate").alias("quarter_start")).agg(
+        F.sum(F.greatest(new - old, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(old - new, F.lit(0))).alias("rows_removed"),
+        F.sum(F.least(old, new)).alias("rows_kept"),
+    ).select(F.lit(load).alias("load"), F.lit(cfg.run_date).alias("pull_date"), "quarter_start", "rows_added", "rows_removed", "rows_kept")
+
+
 def _valid_claim(df: DataFrame) -> DataFrame:
     return df.where((F.col("exportprice") > 0) & (F.col("trackingnumber") != ""))
 
@@ -669,11 +696,14 @@ class Imports:
     substitutions: DataFrame
 
 
+def build_substitutions(filed: DataFrame) -> DataFrame:
+    """The substitution map of filed customs lines, ranked or not."""
+    return substitution_map(highest_duty_pos(first_dutiable_entries(filed), filed), filed)
+
+
 def build_imports(import_lines: DataFrame, filed_imports: DataFrame) -> Imports:
-    ranked = ranked_import_lines(import_lines, filed_imports)
-    first = first_dutiable_entries(ranked)
-    best = highest_duty_pos(first, ranked)
-    return Imports(ranked=ranked, substitutions=substitution_map(best, ranked))
+    filed = filed_import_lines(import_lines, filed_imports)
+    return Imports(ranked=rank_import_lines(filed), substitutions=build_substitutions(filed))
 
 
 def build_eligible(tables: dict[str, DataFrame], cfg: DrawbackConfig) -> DataFrame:

@@ -4,10 +4,12 @@ State lives under one folder that every executor can reach:
 
 * ``eligible_exports`` and ``claim_candidates``: rebuilt on every run;
 * ``claim_ledger``: every candidate ever loaded, a slice per pull date;
-* ``claim_file``: what was filed, a slice per export quarter.
+* ``claim_file``: what was filed, two slices per export quarter: its main claims
+  and those of special destinations;
+* ``ledger_history``: what each numbered load changed in the ledger.
 
-A run replaces the run date's ledger slice and the quarter's claim-file slice,
-then appends the special-destination claims. A slice becomes current only when
+A run replaces the run date's ledger slice and the quarter's claim-file slices,
+main claims first. A slice becomes current only when
 it is complete, so a run stopped at any point leaves the old one, can simply be
 started again and reaches the same state.
 Only one run may write a state folder at a time.
@@ -55,6 +57,10 @@ class StatePaths:
     def catch_up(self) -> str:
         return f"{self.root}/catch_up_claims"
 
+    @property
+    def history(self) -> str:
+        return f"{self.root}/ledger_history"
+
     @property
     def ranked(self) -> str:
         return f"{self.root}/ranked_import_lines"
@@ -72,6 +78,15 @@ def read_claim_file(spark: SparkSession, paths: StatePaths) -> DataFrame:
     return SlicedTable(spark, paths.claim_file, CLAIM).read()
 
 
+def read_ledger_history(spark: SparkSession, paths: StatePaths) -> DataFrame:
+    return SlicedTable(spark, paths.history, d.LEDGER_CHANGES).read()
+
+
+def special_slice(quarter: str) -> str:
+    """The claim-file slice of a quarter's special destinations."""
+    return f"{quarter}-special"
+
+
 @dataclass
 class Prepared:
     """Quarter-independent inputs of a run, already materialised."""
@@ -87,9 +102,10 @@ def prepare(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths
     eligible = spark.read.schema(ELIGIBLE).parquet(paths.eligible)
     imports = d.build_imports(tables["import_lines"], tables["filed_imports"])
     replace_table(imports.ranked, paths.ranked)
-    replace_table(imports.substitutions, paths.substitutions)
     ranked = spark.read.schema(imports.ranked.schema).parquet(paths.ranked)
-    subs = spark.read.schema(imports.substitutions.schema).parquet(paths.substitutions)
+    substitutions = d.build_substitutions(ranked)
+    replace_table(substitutions, paths.substitutions)
+    subs = spark.read.schema(substitutions.schema).parquet(paths.substitutions)
     return Prepared(eligible=eligible, imports=d.Imports(ranked=ranked, substitutions=subs))
 
 
@@ -108,9 +124,13 @@ def run_quarter(
     state_dir: str,
     cfg: DrawbackConfig,
     prepared: Prepared | None = None,
+    load: int | None = None,
 ) -> RunResult:
     """One quarterly run: candidates, ledger reload, main and special claims.
 
+    ``load`` is the number under which ``ledger_history`` records what the
+    reload added to the ledger and removed from it; without one it records nothing.
+
     ``prepared`` lets several runs over the same inputs share one build of
     the eligible exports and customs lookups (see ``backfill``).
     """
@@ -125,14 +145,19 @@ def run_quarter(
     replace_table(candidates, paths.candidates)
     candidates = spark.read.schema(CLAIM).parquet(paths.candidates)
 
-    ledger_table.replace(str(cfg.run_date), d.ledger_slice(ledger_table.read(), candidates, cfg))
+    before = ledger_table.read(str(cfg.run_date))
+    after = ledger_table.replace(str(cfg.run_date), d.ledger_slice(ledger_table.read(), candidates, cfg))
+    if load is not None:
+        SlicedTable(spark, paths.history, d.LEDGER_CHANGES).replace(str(load), d.ledger_changes(before, after, load, cfg))
     ledger = ledger_table.read()
     replace_table(d.ledger_special_audit(ledger, cfg), paths.audit)
 
-    main = claim_file.replace(quarter, d.main_claims(claim_file.read(), ledger, cfg))
-    special = claim_file.append(quarter, d.special_claims(claim_file.read(), ledger, cfg))
+    names = [quarter, special_slice(quarter)]
+    claim_file.replace_each(names, d.main_claims(claim_file.read(), ledger, cfg), F.lit(quarter))
+    main = claim_file.read(quarter)
+    special = claim_file.replace(special_slice(quarter), d.special_claims(claim_file.read(), ledger, cfg))
     return RunResult(
-        claims=claim_file.read(quarter), audit=spark.read.parquet(paths.audit), ledger=ledger,
+        claims=claim_file.read(*names), audit=spark.read.parquet(paths.audit), ledger=ledger,
         main_claims=main, special_claims=special,
     )
 
@@ -179,12 +204,16 @@ def catch_up(
 
     replace_table(d.special_claims(claim_file.read(), ledger_table.read(), span), paths.catch_up)
     claims = spark.read.schema(CLAIM).parquet(paths.catch_up)
-    starts = claims.select(d.quarter_start_of("exportdate").alias("start")).distinct().orderBy("start").collect()
-    for row in starts:  # a row per quarter of the range
-        claim_file.append(str(row.start), claims.where(d.quarter_start_of("exportdate") == F.lit(row.start)))
+    names = [special_slice(str(start)) for start, _ in quarters(span.quarter_start, last_quarter)]
+    own_slice = F.concat(d.quarter_start_of("exportdate").cast("string"), F.lit(special_slice("")))
+    claim_file.replace_each(names, claim_file.read(*names).unionByName(claims), own_slice)
     return claims
 
 
+#: The date by which a row of each table was known.
+KNOWN_BY = {"shipment_lines": "rdate", "inventory_items": "receivedate", "import_lines": "import_date"}
+
+
 def backfill(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -192,15 +221,22 @@ def backfill(
     cfg: DrawbackConfig,
     first_quarter: dt.date = dt.date(2021, 1, 1),
     last_quarter: dt.date = dt.date(2023, 10, 1),
+    known_by: dict[str, str] | None = None,
+    first_load: int | None = None,
 ) -> DataFrame:
     """Run every quarter in order, each on the first day after it; returns the claim file.
 
-    The eligible exports and customs lookups do not depend on the quarter, so
-    they are built once and shared by all runs.
+    ``known_by`` names a date column for some of the tables: a run then sees
+    only their rows dated before its run date, as they stood on that day, so
+    repeating it later gives the same claims. Without it the eligible exports and
+    customs lookups do not depend on the quarter, so they are built once and
+    shared by all runs. ``first_load`` numbers the loads in ``ledger_history``.
     """
     paths = StatePaths(state_dir.rstrip("/"))
-    prep = prepare(spark, tables, paths, cfg)
-    for start, end in quarters(first_quarter, last_quarter):
+    prep = None if known_by else prepare(spark, tables, paths, cfg)
+    for n, (start, end) in enumerate(quarters(first_quarter, last_quarter)):
         run_cfg = replace(cfg, quarter_start=start, quarter_end=end, run_date=end)
-        run_quarter(spark, tables, paths.root, run_cfg, prepared=prep)
+        known = {name: table.where(F.col(known_by[name]) < F.lit(end)) if name in (known_by or {}) else table
+                 for name, table in tables.items()}
+        run_quarter(spark, known, paths.root, run_cfg, prepared=prep, load=None if first_load is None else first_load + n)
     return read_claim_file(spark, paths)

@@ -1,17 +1,17 @@
 """Writing tables: rebuilds, and tables whose slices are replaced one by one.
 
 A Spark job must not overwrite what it reads, and overwriting deletes the old
-files before the new ones exist. So a replaced slice always goes to a folder of
-its own, and one small commit record makes it the current one. A stop at any
-point leaves the old slice readable, and a rerun reaches the same final state.
+files before the new ones exist. So replaced slices always go to a new folder. A
+stop at any point leaves the old ones readable, and a rerun reaches the same
+final state.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -56,78 +56,60 @@ class Staging:
         self._made = False
 
 
-COMMITS = T.StructType([
-    T.StructField("number", T.LongType()),
-    T.StructField("slice", T.StringType()),
-    T.StructField("folders", T.ArrayType(T.StringType())),
-    T.StructField("load", T.StringType()),
-])
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on any storage that Spark reaches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
 
 
 class SlicedTable:
-    """A stored table whose slices are replaced or added to as a whole.
-
-    One writer at a time. Folders of replaced slices are no longer read; they
-    stay until whoever keeps the storage removes them.
+    """A stored table whose slices are replaced as a whole.
+
+    Every load writes its slices to a new folder, numbered and named after the
+    load, which Spark marks as complete in the end. The rows of a slice are
+    those of the newest complete folder that has it, so a load that stopped
+    halfway leaves the old rows, and one that comes again can be told by its
+    name. One writer at a time. Older folders are no longer read; they stay
+    until whoever keeps the storage removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.stored = T.StructType([*schema.fields, T.StructField("_empty", T.BooleanType())])
 
-    def _commits(self) -> list:
-        """Commit records in order: a row per load and slice, each naming a few folders."""
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits").orderBy("number").collect()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
-
-    def _commit(self, folders: dict[str, list[str]], load: str | None = None) -> None:
-        """Switch slices to their new folders, all at once: the records are one file."""
-        number = max((c.number for c in self._commits()), default=-1) + 1
-        records = [(number, name, paths, load) for name, paths in folders.items()]
-        self.spark.createDataFrame(records, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-
-    def _stored(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.root}/{f}" for f in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
-    def _folders(self, name: str) -> list[str]:
-        return {c.slice: c.folders for c in self._commits()}.get(name, [])
+    def _complete(self) -> list[str]:
+        return [path.removesuffix("/_SUCCESS") for path in folders(self.spark, f"{self.root}/*/_SUCCESS")]
 
     def loaded(self, load: str) -> bool:
-        """Whether a load of this name has been committed."""
-        return any(c.load == load for c in self._commits())
+        """Whether a load of this name is complete."""
+        return any(path.endswith(f"-{load}") for path in self._complete())
 
     def read(self, *names: str) -> DataFrame:
         """The current rows of the named slices, or of all; a table never written is empty."""
-        current = {c.slice: c.folders for c in self._commits()}
-        return self._stored([f for n, fs in current.items() if not names or n in names for f in fs])
-
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}")
-        self._commit({name: [*kept, folder]})
-        return self._stored([folder])
+        complete, current = set(self._complete()), {}
+        for path in folders(self.spark, f"{self.root}/*/_slice=*"):
+            load, name = path.rsplit("/_slice=", 1)
+            if load in complete:
+                current[name] = path
+        paths = [path for name, path in current.items() if not names or name in names]
+        rows = self.spark.read.schema(self.stored).parquet(*paths) if paths else self.spark.createDataFrame([], self.stored)
+        return rows.where(F.col("_empty").isNull()).drop("_empty")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole slice; no rows leave it empty. Returns them as stored."""
-        return self._write(name, rows, [])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a slice. Returns them as stored."""
-        return self._write(name, rows, self._folders(name))
+        self.replace_each([name], rows, F.lit(name))
+        return self.read(name)
 
-    def replace_each(self, names: list[str], rows: DataFrame, slice_of: Column, load: str | None = None) -> None:
+    def replace_each(self, names: list[str], rows: DataFrame, slice_of: Column, load: str = "load") -> None:
         """Make ``rows`` the whole content of several slices at once.
 
-        ``slice_of`` tells a row's slice, one of ``names``; slices without rows
-        become empty. ``load`` names the load, for ``loaded``.
+        ``slice_of`` tells a row's slice, one of ``names``; each gets one more
+        row that marks it as written, so slices without rows become empty.
         """
-        folder, column = f"data/{uuid.uuid4().hex}", "_slice"
-        (rows.select(*self.schema.fieldNames(), slice_of.alias(column)).hint("rebalance", column)
-         .write.partitionBy(column).parquet(f"{self.root}/{folder}"))
-        written = T.StructType([*self.schema.fields, T.StructField(column, T.StringType())])
-        filled = self.spark.read.schema(written).parquet(f"{self.root}/{folder}").select(column).distinct().collect()
-        self._commit({name: [] for name in names} | {r[0]: [f"{folder}/{column}={r[0]}"] for r in filled}, load)
+        loads = [path.rsplit("/", 1)[1] for path in folders(self.spark, f"{self.root}/*-*")]
+        number = max((int(load.split("-")[0]) for load in loads), default=-1) + 1
+        written = self.spark.createDataFrame([(name, True) for name in names], "_slice string, _empty boolean")
+        (rows.select(*self.schema.fieldNames(), slice_of.alias("_slice"))
+         .unionByName(written, allowMissingColumns=True).hint("rebalance", "_slice")
+         .write.partitionBy("_slice").parquet(f"{self.root}/{number:09d}-{load}"))

@@ -114,7 +114,7 @@ def test_a_failed_replacement_leaves_the_old_slice(spark):
     with pytest.raises(Exception, match="stopped"):
         stored.replace("a", spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("n")))
     assert (stored.read("a").count(), stored.read().count()) == (3, 4)
-    stored.append("a", stored.read("a"))
+    stored.replace("a", stored.read("a").union(stored.read("a")))
     assert stored.read("a").count() == 6
     stored.replace("a", spark.range(0).toDF("n"))
     assert (stored.read("a").count(), stored.read().count()) == (0, 1)

@@ -237,3 +237,25 @@ def test_reexported_claims_left_again_later(spark):
         F.lit(None).alias("firstintlshipmentdate"), F.lit(1).alias("dispatches"))
     claims = frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s2"), claim_row("s3"), claim_row("s4")])
     assert results(audits.reexported_claimed_serials(claims, summary)) == Counter([("s1", NOV, later, "FR")])
+
+
+def test_runs_as_of_their_date_can_be_repeated(spark, sf0001):
+    """Rows that arrive later change nothing, and the ledger's history says so."""
+    tables = read_tables(spark, sf0001, DRAWBACK_INPUTS)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths, span = run.StatePaths(state), dict(first_quarter=dt.date(2022, 10, 1), last_quarter=dt.date(2023, 1, 1))
+    early = {n: t.where(F.col(run.KNOWN_BY[n]) < "2023-04-01") if n in run.KNOWN_BY else t for n, t in tables.items()}
+    filed = Counter(run.backfill(spark, early, state, CFG, known_by=run.KNOWN_BY, first_load=1, **span).collect())
+    ledger = Counter(run.read_ledger(spark, paths).collect())
+    assert filed and Counter(run.backfill(spark, tables, state, CFG, known_by=run.KNOWN_BY, first_load=3, **span).collect()) == filed
+    assert Counter(run.read_ledger(spark, paths).collect()) == ledger
+    history = run.read_ledger_history(spark, paths).collect()
+    assert {r.load for r in history} == {1, 2, 3, 4}
+    assert all(r.rows_removed == 0 and (r.rows_added > 0) == (r.load < 3) == (r.rows_kept == 0) for r in history)
+    assert sum(r.rows_added for r in history) == sum(ledger.values())
+
+
+def test_ledger_changes_compare_bags(spark):
+    before = frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s2"), claim_row("s3", hs=None), claim_row("s4", export=Q3)])
+    after = frame(spark, [claim_row("s1"), claim_row("s3", hs=None), claim_row("s3", hs=None), claim_row("s5")])
+    assert results(d.ledger_changes(before, after, 7, CFG)) == Counter([(7, R, Q4, 2, 2, 2), (7, R, Q3, 0, 1, 0)])

@@ -129,17 +129,6 @@ def test_ordered_distinct_list(spark):
     assert got == {"t": "y,x", "n": None, "b": ",z"}
 
 
-def test_not_in_null_rules(spark):
-    a = spark.createDataFrame([(1,), (2,)], "k int")
-    b = spark.createDataFrame([(1,), (None,)], "k int")
-    assert rel.not_in(a, "k", b, "k").count() == 0
-    c = spark.createDataFrame([(1,), (None,)], "k int")
-    empty = spark.createDataFrame([], "k int")
-    assert rel.not_in(c, "k", empty, "k").count() == 2
-    d = spark.createDataFrame([(3,)], "k int")
-    assert [r.k for r in rel.not_in(c.union(d), "k", a, "k").collect()] == [3]
-
-
 def test_keep_unrepeated(spark):
     df = spark.createDataFrame(
         [("s1", 0), ("s1", 5), ("s2", 5), (None, 1), (None, 2), ("s3", 1), ("s3", 1)],
