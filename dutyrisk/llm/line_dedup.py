@@ -35,7 +35,8 @@ def drop_shared_lines(
     that stay, and ``n_lines`` (before dropping) and ``n_dropped``.
 
     A null text has one line and stays null; an empty text has one empty line.
-    Rows that repeat a document id count as one document; rows without an id
+    Rows that repeat a document id count as one document, and each loses its own
+    lines; rows without an id
     count for no line and lose none. Columns already named ``n_lines`` or
     ``n_dropped`` are replaced.
 
@@ -48,10 +49,10 @@ def drop_shared_lines(
     key = F.btrim(lower_ascii(F.col("line")), F.lit(WHITESPACE))
     lines = staging.stage(
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.posexplode(lines_of).alias("position", "line"))
-        .select("id", "position", key.alias("key"))
+        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row"), F.posexplode(lines_of).alias("position", "line"))
+        .select("id", "row", "position", key.alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
+        .select("id", "row", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
         "lines",
     )
     shared = staging.stage(
@@ -64,7 +65,7 @@ def drop_shared_lines(
     dropped = (
         lines.join(shared, ["h1", "h2"])
         .where(F.col("id") != F.col("keeper"))
-        .groupBy(F.col("id").alias("_dropped_id"))
+        .groupBy(F.col("id").alias("_dropped_id"), F.col("row").alias("_dropped_row"))
         .agg(F.collect_set("position").alias("_dropped"))
     )
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
@@ -73,7 +74,7 @@ def drop_shared_lines(
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
         docs.select(*names)
-        .join(dropped, F.col(id_col) == F.col("_dropped_id"), "left")
+        .join(dropped, (F.col(id_col) == F.col("_dropped_id")) & (F.xxhash64(text_col) == F.col("_dropped_row")), "left")
         .withColumn("_lines", lines_of)
         .select(
             *(text.alias(c) if c == text_col else F.col(c) for c in names),

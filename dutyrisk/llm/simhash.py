@@ -53,15 +53,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and ``fingerprint`` (64 bits as a signed long) of every row."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("fingerprint", T.LongType())])
+    """``id``, ``row`` (a hash of the text) and ``fingerprint`` (64 bits as a signed long) of every row."""
+    schema = T.StructType([
+        T.StructField("id", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), T.StructField("fingerprint", T.LongType())])
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=schema.names)
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())], names=schema.names)
 
-    return docs.select(id_col, text_col).mapInArrow(compute, schema)
+    return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(compute, schema)
 
 
 def index_positions(min_equal: int, width: int) -> list[tuple[int, ...]]:
@@ -130,6 +131,20 @@ def link_fingerprints(distinct: DataFrame, max_bits: int, staging: Staging) -> D
     return across.union(centres.where("fingerprint != centre"))
 
 
+def grouped_prints(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``row``, ``fingerprint`` and ``component_id`` of every row, see ``simhash_groups``."""
+    staging = Staging(docs.sparkSession, checkpoint_root(docs.sparkSession))
+    prints = staging.stage(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    distinct = staging.stage(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct")
+    roots = connected_components(link_fingerprints(distinct, max_bits, staging), staging)
+    members = staging.stage(
+        distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .withColumn("root", F.coalesce("root", "fingerprint")), "members")
+    smallest = staging.stage(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "smallest")
+    groups = staging.stage(members.join(smallest, "root").select("fingerprint", "component_id"), "groups")
+    return prints.join(groups, "fingerprint")
+
+
 def simhash_groups(
     docs: DataFrame,
     *,
@@ -150,16 +165,7 @@ def simhash_groups(
 
     Only distinct fingerprints are compared, so exact copies cost nothing.
     """
-    staging = Staging(docs.sparkSession, checkpoint_root(docs.sparkSession))
-    prints = staging.stage(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = staging.stage(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct")
-    roots = connected_components(link_fingerprints(distinct, max_bits, staging), staging)
-    members = staging.stage(
-        distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint")), "members")
-    smallest = staging.stage(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "smallest")
-    groups = staging.stage(members.join(smallest, "root").select("fingerprint", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select(
+    return grouped_prints(docs, shingle_words, max_bits, id_col, text_col).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -176,8 +182,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, unchanged.
 
-    Rows without an id stay, and rows that repeat an id stay or go together.
+    Rows without an id stay. Rows that repeat an id are judged by their own texts.
     """
-    groups = simhash_groups(docs, shingle_words=shingle_words, max_bits=max_bits, id_col=id_col, text_col=text_col)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    groups = grouped_prints(docs, shingle_words, max_bits, id_col, text_col)
+    copies = groups.where("id != component_id").select("id", "row").toDF("_copy", "_copy_row")
+    same = (F.col(id_col) == F.col("_copy")) & (F.xxhash64(text_col) == F.col("_copy_row"))
+    return docs.join(copies, same, "left_anti").select(docs.columns)
