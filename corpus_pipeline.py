@@ -20,7 +20,7 @@ from dutyrisk.llm.packing import pack_documents
 from dutyrisk.llm.simhash import drop_near_duplicates
 from dutyrisk.llm.source_mixing import mix_sources
 from dutyrisk.llm.toxicity import drop_toxic, train_toxicity
-from dutyrisk.sources.sinks import Staging, checkpoint_root
+from dutyrisk.sources.sinks import Staging, checkpoint_root, passing_stages
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +66,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed pieces."""
-    staging = Staging(spark, checkpoint_root(spark))
-    docs = queries.table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES):
-        docs = staging.stage(stage(spark, docs, sf_dir), f"{number}-{name.replace(' ', '-')}")
+    """All stages over the folder's documents; returns the packed pieces.
+
+    What a stage stored goes as soon as the next one is complete.
+    """
+    docs, before = queries.table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        staging = Staging(spark, checkpoint_root(spark))
+        with passing_stages():
+            docs = staging.stage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if before:
+            before.cleanup()
+        before = staging
     return docs

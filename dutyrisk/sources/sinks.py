@@ -9,6 +9,8 @@ final state.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Staging folders made since the innermost ``passing_stages`` began.
+_PASSING: list[list[Staging]] = []
+
+
+@contextmanager
+def passing_stages() -> Iterator[None]:
+    """Removes in the end what was staged within, for results that are stored by then."""
+    _PASSING.append([])
+    try:
+        yield
+    finally:
+        for staging in _PASSING.pop():
+            staging.cleanup()
+
+
 class Staging:
-    """A fresh staging folder for one run, removed by that run on success."""
+    """A fresh staging folder for one run, removed by that run once it has stored its result.
+
+    A result that is not stored yet reads the folder; callers that store it
+    can wrap both in ``passing_stages``.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
+        if _PASSING:
+            _PASSING[-1].append(self)
         self.spark = spark
         self.root = f"{state_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
         self._made = False
