@@ -84,6 +84,7 @@ class Windows(dict):
     def __init__(self, lengths_a: list[int], lengths_b: list[int]):
         super().__init__()
         self.lengths, self.older, self.held = (lengths_a, lengths_b), {}, 0
+        self.written = list(map(str, range(max(len(lengths_a), len(lengths_b)))))
 
     def __missing__(self, ids: str) -> tuple[str, bytes, dict[int, int] | None]:
         found = self.older.get(ids)
@@ -96,9 +97,9 @@ class Windows(dict):
         return found
 
     def align(self, a: list[int], b: list[int]) -> tuple[str, bytes, dict[int, int] | None]:
-        texts, pairs, large = [], [], {}
+        written, texts, pairs, large = self.written, [], [], {}
         for group_a, group_b in groups_of(a, b, *self.lengths):
-            texts.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
+            texts.append(",".join([written[i] for i in group_a]) + "|" + ",".join([written[i] for i in group_b]))
             if len(group_a) * len(group_b) <= LARGE_GROUP:
                 pairs += [i << 32 | j for i in group_a for j in group_b]
                 continue
