@@ -14,7 +14,7 @@ from dutyrisk.config import CalibrationConfig
 from dutyrisk.jobs.chargebacks import default_config
 from dutyrisk.jobs.drawback import state_folder
 from dutyrisk.plans import calibration as c
-from dutyrisk.plans import fraud_scores
+from dutyrisk.plans import fraud_scores, reserves
 from dutyrisk.sources.sinks import replace_table
 from dutyrisk.sources.tables import read_table
 
@@ -108,6 +108,10 @@ def chargeback_cohort_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.chargeback_cohort_rates(t.reviews, t.latest, t.fx_rates, cfg)
 
 
+def chargeback_reserve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reserves.chargeback_reserve(chargeback_cohort_rates(spark, base_dir), default_config())
+
+
 def merged_fraud_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _inputs(spark, base_dir)[0].scores
 

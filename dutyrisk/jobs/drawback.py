@@ -19,7 +19,7 @@ from dutyrisk.config import DrawbackConfig
 from dutyrisk.plans import drawback as d
 from dutyrisk.plans import drawback_audits as audits
 from dutyrisk.plans import drawback_run as run
-from dutyrisk.plans import import_units
+from dutyrisk.plans import import_units, item_counts
 from dutyrisk.sources.schemas import CLAIM_COLUMNS, ELIGIBLE_COLUMNS
 from dutyrisk.sources.sinks import checkpoint_root, replace_table
 from dutyrisk.sources.tables import DRAWBACK_INPUTS, read_table, read_tables
@@ -305,11 +305,26 @@ def claim_ledger_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     state, tables = state_folder(spark, "claim_ledger_state_history"), _tables(spark, base_dir)
     known_by = {"shipment_lines": run.KNOWN_BY["shipment_lines"]}
-    run.backfill(spark, tables, state, default_config(), known_by=known_by, first_load=1)
-    run.backfill(spark, tables, state, default_config(), first_load=13)
+    run.backfill(spark, tables, state, default_config(), known_by=known_by, first_load=1, publish=False)
+    run.backfill(spark, tables, state, default_config(), first_load=13, publish=False)
     return run.read_ledger_history(spark, run.StatePaths(state))
 
 
+def returned_export_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims of the repeatable backfill whose shipment came back."""
+    claim_file = repeatable_drawback_backfill(spark, base_dir)
+    return audits.returned_export_claims(
+        claim_file, _enriched(spark, base_dir, default_config()), read_table(spark, base_dir, "shipments"), _filed_lines(spark, base_dir))
+
+
+def items_over_quarter_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items dispatched over every range of quarters from 2019 to 2023."""
+    root = f"{state_folder(spark, 'items_over_quarter_ranges')}/quarter_items"
+    first, last = dt.date(2019, 1, 1), dt.date(2023, 10, 1)
+    stored = item_counts.store_quarters(spark, root, read_table(spark, base_dir, "shipment_lines"), first, last)
+    return item_counts.items_over_quarter_ranges(stored, first, last)
+
+
 def claimed_duty_by_quarter(
     spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
 ) -> DataFrame:

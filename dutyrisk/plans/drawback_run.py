@@ -95,18 +95,22 @@ class Prepared:
     imports: d.Imports
 
 
-def prepare(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths,
-            cfg: DrawbackConfig) -> Prepared:
-    """Rebuild the eligible-exports table and the customs lookups of a run."""
-    replace_table(d.build_eligible(tables, cfg).select(*ELIGIBLE.fieldNames()), paths.eligible)
-    eligible = spark.read.schema(ELIGIBLE).parquet(paths.eligible)
+def store_imports(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths) -> d.Imports:
+    """Rebuild the stored customs lookups."""
     imports = d.build_imports(tables["import_lines"], tables["filed_imports"])
     replace_table(imports.ranked, paths.ranked)
     ranked = spark.read.schema(imports.ranked.schema).parquet(paths.ranked)
     substitutions = d.build_substitutions(ranked)
     replace_table(substitutions, paths.substitutions)
-    subs = spark.read.schema(substitutions.schema).parquet(paths.substitutions)
-    return Prepared(eligible=eligible, imports=d.Imports(ranked=ranked, substitutions=subs))
+    return d.Imports(ranked=ranked, substitutions=spark.read.schema(substitutions.schema).parquet(paths.substitutions))
+
+
+def prepare(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths,
+            cfg: DrawbackConfig, imports: d.Imports | None = None) -> Prepared:
+    """Rebuild the eligible-exports table and, unless given, the customs lookups of a run."""
+    replace_table(d.build_eligible(tables, cfg).select(*ELIGIBLE.fieldNames()), paths.eligible)
+    eligible = spark.read.schema(ELIGIBLE).parquet(paths.eligible)
+    return Prepared(eligible=eligible, imports=imports or store_imports(spark, tables, paths))
 
 
 @dataclass
@@ -118,6 +122,22 @@ class RunResult:
     special_claims: DataFrame  # rows the special publish appended
 
 
+def reload_ledger(spark: SparkSession, paths: StatePaths, prepared: Prepared, cfg: DrawbackConfig, load: int | None = None) -> DataFrame:
+    """Match the quarter's exports and make them the run date's ledger slice; returns the whole ledger.
+
+    ``load`` is the number under which ``ledger_history`` records what the
+    reload added to the ledger and removed from it; without one it records nothing.
+    """
+    ledger = SlicedTable(spark, paths.ledger, CLAIM)
+    replace_table(d.build_candidates(prepared.eligible, prepared.imports, cfg), paths.candidates)
+    candidates = spark.read.schema(CLAIM).parquet(paths.candidates)
+    before = ledger.read(str(cfg.run_date))
+    after = ledger.replace(str(cfg.run_date), d.ledger_slice(ledger.read(), candidates, cfg))
+    if load is not None:
+        SlicedTable(spark, paths.history, d.LEDGER_CHANGES).replace(str(load), d.ledger_changes(before, after, load, cfg))
+    return ledger.read()
+
+
 def run_quarter(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -128,30 +148,17 @@ def run_quarter(
 ) -> RunResult:
     """One quarterly run: candidates, ledger reload, main and special claims.
 
-    ``load`` is the number under which ``ledger_history`` records what the
-    reload added to the ledger and removed from it; without one it records nothing.
-
     ``prepared`` lets several runs over the same inputs share one build of
-    the eligible exports and customs lookups (see ``backfill``).
+    the eligible exports and customs lookups (see ``backfill``); ``load`` is
+    that of ``reload_ledger``.
     """
     cfg = cfg.resolved()
     cfg.check_quarter()
     paths = StatePaths(state_dir.rstrip("/"))
-    prep = prepared or prepare(spark, tables, paths, cfg)
-    ledger_table = SlicedTable(spark, paths.ledger, CLAIM)
-    claim_file, quarter = SlicedTable(spark, paths.claim_file, CLAIM), str(cfg.quarter_start)
-
-    candidates = d.build_candidates(prep.eligible, prep.imports, cfg)
-    replace_table(candidates, paths.candidates)
-    candidates = spark.read.schema(CLAIM).parquet(paths.candidates)
-
-    before = ledger_table.read(str(cfg.run_date))
-    after = ledger_table.replace(str(cfg.run_date), d.ledger_slice(ledger_table.read(), candidates, cfg))
-    if load is not None:
-        SlicedTable(spark, paths.history, d.LEDGER_CHANGES).replace(str(load), d.ledger_changes(before, after, load, cfg))
-    ledger = ledger_table.read()
+    ledger = reload_ledger(spark, paths, prepared or prepare(spark, tables, paths, cfg), cfg, load)
     replace_table(d.ledger_special_audit(ledger, cfg), paths.audit)
 
+    claim_file, quarter = SlicedTable(spark, paths.claim_file, CLAIM), str(cfg.quarter_start)
     names = [quarter, special_slice(quarter)]
     claim_file.replace_each(names, d.main_claims(claim_file.read(), ledger, cfg), F.lit(quarter))
     main = claim_file.read(quarter)
@@ -223,6 +230,7 @@ def backfill(
     last_quarter: dt.date = dt.date(2023, 10, 1),
     known_by: dict[str, str] | None = None,
     first_load: int | None = None,
+    publish: bool = True,
 ) -> DataFrame:
     """Run every quarter in order, each on the first day after it; returns the claim file.
 
@@ -230,13 +238,22 @@ def backfill(
     only their rows dated before its run date, as they stood on that day, so
     repeating it later gives the same claims. Without it the eligible exports and
     customs lookups do not depend on the quarter, so they are built once and
-    shared by all runs. ``first_load`` numbers the loads in ``ledger_history``.
+    shared by all runs; customs lookups are also shared as long as their tables are
+    not cut. ``first_load`` numbers the loads in ``ledger_history``. Without
+    ``publish`` the runs reload the ledger alone, which never depends on the claim file.
     """
     paths = StatePaths(state_dir.rstrip("/"))
-    prep = None if known_by else prepare(spark, tables, paths, cfg)
+    known_by = known_by or {}
+    imports = None if {"import_lines", "filed_imports"} & set(known_by) else store_imports(spark, tables, paths)
+    prepared = None if known_by else prepare(spark, tables, paths, cfg, imports)
     for n, (start, end) in enumerate(quarters(first_quarter, last_quarter)):
         run_cfg = replace(cfg, quarter_start=start, quarter_end=end, run_date=end)
-        known = {name: table.where(F.col(known_by[name]) < F.lit(end)) if name in (known_by or {}) else table
+        known = {name: table.where(F.col(known_by[name]) < F.lit(end)) if name in known_by else table
                  for name, table in tables.items()}
-        run_quarter(spark, known, paths.root, run_cfg, prepared=prep, load=None if first_load is None else first_load + n)
+        of_run = prepared or prepare(spark, known, paths, run_cfg, imports)
+        load = None if first_load is None else first_load + n
+        if publish:
+            run_quarter(spark, known, paths.root, run_cfg, of_run, load)
+        else:
+            reload_ledger(spark, paths, of_run, run_cfg, load)
     return read_claim_file(spark, paths)
