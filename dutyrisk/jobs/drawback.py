@@ -292,10 +292,18 @@ def reexported_claimed_serials(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.reexported_claimed_serials(claim_file, summary)
 
 
-def repeatable_drawback_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The claim file of twelve quarters, each filed from what was known at its run date."""
+def repeatable_backfill_state(spark: SparkSession, base_dir: str) -> run.StatePaths:
+    """State left by the same quarters, each run from what was known at its run date."""
     state = state_folder(spark, "repeatable_drawback_backfill")
-    return run.backfill(spark, _tables(spark, base_dir), state, default_config(), known_by=run.KNOWN_BY)
+    run.backfill(spark, _tables(spark, base_dir), state, default_config(), known_by=run.KNOWN_BY)
+    return run.StatePaths(state)
+
+
+def repeatable_drawback_backfill(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
+    """The claim file of twelve quarters, each filed from what was known at its run date."""
+    return run.read_claim_file(spark, state or repeatable_backfill_state(spark, base_dir))
 
 
 def claim_ledger_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,9 +318,11 @@ def claim_ledger_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.read_ledger_history(spark, run.StatePaths(state))
 
 
-def returned_export_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+def returned_export_claims(
+    spark: SparkSession, base_dir: str, state: run.StatePaths | None = None
+) -> DataFrame:
     """Claims of the repeatable backfill whose shipment came back."""
-    claim_file = repeatable_drawback_backfill(spark, base_dir)
+    claim_file = repeatable_drawback_backfill(spark, base_dir, state)
     return audits.returned_export_claims(
         claim_file, _enriched(spark, base_dir, default_config()), read_table(spark, base_dir, "shipments"), _filed_lines(spark, base_dir))
 
