@@ -12,9 +12,10 @@ Every function here is pure: DataFrames and a config in, a DataFrame out.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,9 +162,13 @@ def first_dispatch() -> Column:
     return packed_row([asc(c) for c in DISPATCH_ORDER], ["us"])[0]
 
 
-def latest_dispatch() -> Column:
-    """A struct whose maximum is a serial's latest dispatch, whole in ``_row``, which breaks ties."""
-    return packed_row([desc(c) for c in DISPATCH_ORDER], [c for c in ENRICHED_COLUMNS if c != "serialnumber_join"])[0]
+def latest_dispatch(columns: Sequence[str] | None = None) -> Column:
+    """A struct whose maximum is a serial's latest dispatch, in ``_row``, which breaks ties.
+
+    ``_row`` holds the whole dispatch unless ``columns`` names what is needed.
+    """
+    every = [c for c in ENRICHED_COLUMNS if c != "serialnumber_join"]
+    return packed_row([desc(c) for c in DISPATCH_ORDER], columns or every)[0]
 
 
 def date_abroad() -> Column:
@@ -171,22 +176,52 @@ def date_abroad() -> Column:
     return F.when(F.coalesce(F.col("us"), F.lit(-1)) != 1, F.col("rdate"))
 
 
-def serial_summary(enriched: DataFrame) -> DataFrame:
+def serial_summary(enriched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per serial key: latest dispatch, first-dispatch flag, first abroad.
 
     Pure aggregation, so a placeholder serial carrying a large share of all
     lines is reduced map-side. Columns: ``serialnumber_join``, ``latest``
-    (struct of the latest dispatch row), ``dispatches``,
+    (struct of the latest dispatch row, or of its ``columns``), ``dispatches``,
     ``firstshipmentcountry_us``, ``firstintlshipmentdate``.
     """
     return enriched.groupBy("serialnumber_join").agg(
-        F.max(latest_dispatch())["_row"].alias("latest"),
+        F.max(latest_dispatch(columns))["_row"].alias("latest"),
         F.count(F.lit(1)).alias("dispatches"),
         F.min(first_dispatch())["_row"]["us"].alias("firstshipmentcountry_us"),
         F.coalesce(F.min(date_abroad()), F.min("rdate")).alias("firstintlshipmentdate"),
     )
 
 
+def run_date_of(col: str | Column) -> Column:
+    """The first day after a date's quarter, on which the quarter's run takes place."""
+    return F.add_months(quarter_start_of(col), 3)
+
+
+def serial_summary_as_of_runs(enriched: DataFrame, cfg: DrawbackConfig) -> DataFrame:
+    """``serial_summary`` as the quarterly runs found it, for serials whose latest dispatch is an export of the run's quarter.
+
+    A run knows the dispatches before its date. So a serial has one summary per
+    quarter in which it was dispatched, and that one stands until the run after
+    its next dispatch. All runs are served by one pass over the dispatches.
+    """
+    by_run = enriched.groupBy("serialnumber_join", run_date_of(F.to_date("rdate")).alias("_known")).agg(
+        F.max(latest_dispatch())["_row"].alias("latest"),
+        F.count(F.lit(1)).alias("dispatches"),
+        F.min(first_dispatch())["_row"]["us"].alias("_us"),
+        F.min(date_abroad()).alias("_abroad"),
+        F.min("rdate").alias("_any"),
+    ).withColumn("latest", F.when(is_export(F.col("latest"), cfg), F.col("latest")))  # others are only counted from here on
+    order = Window.partitionBy("serialnumber_join").orderBy("_known")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_run.select(
+        "serialnumber_join", "latest",
+        F.sum("dispatches").over(so_far).alias("dispatches"),
+        F.first("_us").over(so_far).alias("firstshipmentcountry_us"),
+        F.coalesce(F.min("_abroad").over(so_far), F.first("_any").over(so_far)).alias("firstintlshipmentdate"),
+        F.lead("_known").over(order).alias("_next"),
+    ).where(F.col("latest").isNotNull() & (F.col("_next").isNull() | (run_date_of("latest.exportdate") < F.col("_next")))).drop("_next")
+
+
 def serial_history(enriched: DataFrame) -> DataFrame:
     """Every dispatch with its recency rank and the serial's first-dispatch columns.
 
@@ -302,22 +337,42 @@ def inventory_provenance(
     ).distinct()
 
 
-def eligible_exports(summary: DataFrame, provenance: DataFrame, cfg: DrawbackConfig) -> DataFrame:
+def is_export(dispatch: Column, cfg: DrawbackConfig) -> Column:
+    """Whether a dispatch, given as a struct, is a shipped portfolio export of the eligibility range."""
+    return (
+        (dispatch["us"] == 0)
+        & (dispatch["sstatus"] == "shipped")
+        & (dispatch["isportfolio"] == 1)
+        & in_range(dispatch["exportdate"], cfg.eligible_start, cfg.eligible_end)
+    )
+
+
+def lines_of_exported_serials(lines: DataFrame, countries: DataFrame, cfg: DrawbackConfig) -> DataFrame:
+    """All dispatch lines of the serials that were shipped abroad in the eligibility range at least once.
+
+    No other serial can be an eligible export, so its lines need not be joined to anything.
+    """
+    abroad = bounded_broadcast(countries.where(F.col("us") == 0).select(F.col("country").alias("shippingcountry")), LOOKUP_ROWS)
+    exported = (
+        lines.where((F.col("sstatus") == "shipped") & in_range(
+            F.date_add(F.to_date("rdate"), cfg.export_lag_days), cfg.eligible_start, cfg.eligible_end))
+        .join(abroad, "shippingcountry", "left_semi")
+        .select(serial_key(F.col("serialnumber")).alias("_exported")).distinct()
+    )
+    return lines.join(exported, serial_key(F.col("serialnumber")) == F.col("_exported"), "left_semi")
+
+
+def eligible_exports(summary: DataFrame, provenance: DataFrame, cfg: DrawbackConfig, received_before_run: bool = False) -> DataFrame:
     """Each serial's latest dispatch when it is a claimable international export.
 
     The latest dispatch must be abroad, ``shipped``, a portfolio product and
     inside the eligibility range; the item's first dispatch must also be
     abroad, or its first dispatch abroad at most the receipt-to-export limit
     after receipt. The per-serial columns are computed over all dispatches
-    before these filters.
+    before these filters. With ``received_before_run``, only receipts before the
+    run of the export's quarter count.
     """
-    latest = latest_dispatches(summary).drop("dispatches")
-    candidates = latest.where(
-        (F.col("us") == 0)
-        & (F.col("sstatus") == "shipped")
-        & (F.col("isportfolio") == 1)
-        & in_range("exportdate", cfg.eligible_start, cfg.eligible_end)
-    )
+    candidates = latest_dispatches(summary.where(is_export(F.col("latest"), cfg))).drop("dispatches")
     prov = provenance.select(
         F.col("serialnumber").alias("_prov_serial"),
         "ponum",
@@ -326,9 +381,10 @@ def eligible_exports(summary: DataFrame, provenance: DataFrame, cfg: DrawbackCon
         "receivedate",
         F.col("stylecode").alias("_prov_style"),
     )
-    joined = candidates.join(
-        prov, F.col("serialnumber_join") == F.col("_prov_serial"), "left"
-    ).where(
+    same_item = F.col("serialnumber_join") == F.col("_prov_serial")
+    if received_before_run:
+        same_item &= F.col("receivedate") < run_date_of("exportdate")
+    joined = candidates.join(prov, same_item, "left").where(
         (F.col("firstshipmentcountry_us") == 0)
         | (
             F.datediff(F.to_date("firstintlshipmentdate"), F.col("receivedate"))
@@ -433,10 +489,10 @@ def substitution_map(best_pos: DataFrame, ranked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 
-def claim_layout(df: DataFrame, pull_date: dt.date, substituted: int) -> DataFrame:
-    """The 22 claim columns from an export joined to its import line (``i_`` columns)."""
+def claim_layout(df: DataFrame, substituted: int) -> DataFrame:
+    """The 22 claim columns from an export and its pull date, joined to its import line (``i_`` columns)."""
     return df.select(
-        F.lit(pull_date).alias("pull_date"),
+        "pull_date",
         F.col("sitename").alias("exporter"),
         "exportdate",
         F.lit("Air").alias("carrier"),
@@ -461,6 +517,11 @@ def claim_layout(df: DataFrame, pull_date: dt.date, substituted: int) -> DataFra
     )
 
 
+def pulled_exports(eligible: DataFrame, cfg: DrawbackConfig, pull_date: Column | None = None) -> DataFrame:
+    """The exports to claim with their pull date: the run date unless an expression is given."""
+    return quarter_exports(eligible, cfg).withColumn("pull_date", F.lit(cfg.run_date) if pull_date is None else pull_date)
+
+
 def quarter_exports(eligible: DataFrame, cfg: DrawbackConfig) -> DataFrame:
     return eligible.where(
         (F.col("isportfolio") == 1) & in_range("exportdate", cfg.quarter_start, cfg.quarter_end)
@@ -472,34 +533,34 @@ def _import_side(df: DataFrame, *keys: str) -> DataFrame:
     return df.select(*keys, *[F.col(c).alias(f"i_{c}") for c in cols])
 
 
-def direct_matches(eligible: DataFrame, ranked: DataFrame, cfg: DrawbackConfig) -> DataFrame:
+def direct_matches(eligible: DataFrame, ranked: DataFrame, cfg: DrawbackConfig, pull_date: Column | None = None) -> DataFrame:
     """The quarter's exports matched to the newest filed line of their master PO and style."""
     newest = _import_side(
         ranked.where(F.col("rn") == 1).withColumnRenamed("stylecode", "_i_style"),
         "po_numbers",
         "_i_style",
     )
-    matched = quarter_exports(eligible, cfg).join(
-        newest,
+    matched = pulled_exports(eligible, cfg, pull_date).join(
+        newest.hint("merge"),
         (F.col("masterfponum") == F.col("po_numbers"))
         & (F.col("stylecode") == F.col("_i_style")),
         "inner",
     )
-    return claim_layout(matched, cfg.run_date, 0)
+    return claim_layout(matched, 0)
 
 
 def substituted_matches(
-    eligible: DataFrame, substitutions: DataFrame, direct: DataFrame, cfg: DrawbackConfig
+    eligible: DataFrame, substitutions: DataFrame, direct: DataFrame, cfg: DrawbackConfig, pull_date: Column | None = None
 ) -> DataFrame:
-    """Exports without a direct match, claimed through their style's substitution map."""
-    matched_serials = direct.select("serialnumber").distinct()
+    """Exports without a direct match in their pull, claimed through their style's substitution map."""
+    matched_serials = direct.select("serialnumber", "pull_date").distinct()
     mapped = _import_side(substitutions.withColumnRenamed("stylecode", "_i_style"), "_i_style")
     rows = (
-        quarter_exports(eligible, cfg)
-        .join(matched_serials, "serialnumber", "left_anti")
-        .join(mapped, F.col("stylecode") == F.col("_i_style"), "inner")
+        pulled_exports(eligible, cfg, pull_date)
+        .join(matched_serials.hint("merge"), ["serialnumber", "pull_date"], "left_anti")
+        .join(mapped.hint("merge"), F.col("stylecode") == F.col("_i_style"), "inner")
     )
-    return claim_layout(rows, cfg.run_date, 1).distinct()
+    return claim_layout(rows, 1).distinct()
 
 
 def claim_candidates(direct: DataFrame, substituted: DataFrame) -> DataFrame:
@@ -527,7 +588,7 @@ def ledger_slice(ledger: DataFrame, candidates: DataFrame, cfg: DrawbackConfig)
             & F.col("destination").isNotNull()
             & ~F.col("destination").isin(*cfg.deferred)
         )
-        .join(earlier, "serialnumber", "left_anti")
+        .join(earlier.hint("merge"), "serialnumber", "left_anti")
         .select(*CLAIM_COLUMNS)
     )
 
@@ -585,7 +646,7 @@ def main_claims(claim_file: DataFrame, ledger: DataFrame, cfg: DrawbackConfig) -
         .distinct()
     )
     return _valid_claim(
-        keep_unrepeated(pulled, "serialnumber").join(filed_before, "serialnumber", "left_anti")
+        keep_unrepeated(pulled, "serialnumber").join(filed_before.hint("merge"), "serialnumber", "left_anti")
     )
 
 
@@ -608,7 +669,7 @@ def special_claims(claim_file: DataFrame, ledger: DataFrame, cfg: DrawbackConfig
         & F.col("destination").isin(*cfg.special)
     ).select(*CLAIM_COLUMNS)
     filed = claim_file.select("serialnumber").distinct()
-    return _valid_claim(keep_unrepeated(pulled, "serialnumber").join(filed, "serialnumber", "left_anti"))
+    return _valid_claim(keep_unrepeated(pulled, "serialnumber").join(filed.hint("merge"), "serialnumber", "left_anti"))
 
 
 def quarter_start_of(col: str | Column) -> Column:
@@ -706,18 +767,25 @@ def build_imports(import_lines: DataFrame, filed_imports: DataFrame) -> Imports:
     return Imports(ranked=rank_import_lines(filed), substitutions=build_substitutions(filed))
 
 
-def build_eligible(tables: dict[str, DataFrame], cfg: DrawbackConfig) -> DataFrame:
+def build_eligible(tables: dict[str, DataFrame], cfg: DrawbackConfig, as_of_run: Collection[str] = ()) -> DataFrame:
+    """Eligible exports; for the tables in ``as_of_run``, each by the rows that the run of its quarter knew.
+
+    These can be ``shipment_lines``, known by dispatch, and ``inventory_items``, by receipt. As
+    of its runs, a serial can be exported in several quarters.
+    """
     enriched = enriched_dispatches(
-        tables["shipment_lines"], tables["shipments"], tables["sales_orders"],
+        lines_of_exported_serials(tables["shipment_lines"], tables["countries"], cfg), tables["shipments"], tables["sales_orders"],
         tables["sites"], tables["countries"], tables["products"], cfg,
     )
     provenance = inventory_provenance(
         tables["inventory_items"], tables["po_items"], tables["factory_pos"], cfg
     )
-    return eligible_exports(serial_summary(enriched), provenance, cfg)
+    summary = serial_summary_as_of_runs(enriched, cfg) if "shipment_lines" in as_of_run else serial_summary(enriched)
+    return eligible_exports(summary, provenance, cfg, "inventory_items" in as_of_run)
 
 
-def build_candidates(eligible: DataFrame, imports: Imports, cfg: DrawbackConfig) -> DataFrame:
-    direct = direct_matches(eligible, imports.ranked, cfg)
-    substituted = substituted_matches(eligible, imports.substitutions, direct, cfg)
+def build_candidates(eligible: DataFrame, imports: Imports, cfg: DrawbackConfig, pull_date: Column | None = None) -> DataFrame:
+    """Claim candidates, pulled on the run date or on that given for each export."""
+    direct = direct_matches(eligible, imports.ranked, cfg, pull_date)
+    substituted = substituted_matches(eligible, imports.substitutions, direct, cfg, pull_date)
     return claim_candidates(direct, substituted)

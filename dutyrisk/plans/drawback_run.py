@@ -18,9 +18,10 @@ Only one run may write a state folder at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyrisk.config import DrawbackConfig, quarter_bounds
@@ -93,6 +94,7 @@ class Prepared:
 
     eligible: DataFrame
     imports: d.Imports
+    candidates: DataFrame | None = None  # of several runs, told apart by their pull date
 
 
 def store_imports(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths) -> d.Imports:
@@ -105,14 +107,26 @@ def store_imports(spark: SparkSession, tables: dict[str, DataFrame], paths: Stat
     return d.Imports(ranked=ranked, substitutions=spark.read.schema(substitutions.schema).parquet(paths.substitutions))
 
 
+def store_eligible(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths, cfg: DrawbackConfig,
+                   as_of_run: Collection[str] = ()) -> DataFrame:
+    """Rebuild the eligible-exports table (see ``build_eligible``)."""
+    replace_table(d.build_eligible(tables, cfg, as_of_run).select(*ELIGIBLE.fieldNames()), paths.eligible)
+    return spark.read.schema(ELIGIBLE).parquet(paths.eligible)
+
+
 def prepare(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths,
             cfg: DrawbackConfig, imports: d.Imports | None = None) -> Prepared:
     """Rebuild the eligible-exports table and, unless given, the customs lookups of a run."""
-    replace_table(d.build_eligible(tables, cfg).select(*ELIGIBLE.fieldNames()), paths.eligible)
-    eligible = spark.read.schema(ELIGIBLE).parquet(paths.eligible)
+    eligible = store_eligible(spark, tables, paths, cfg)
     return Prepared(eligible=eligible, imports=imports or store_imports(spark, tables, paths))
 
 
+def read_prepared(spark: SparkSession, paths: StatePaths) -> Prepared:
+    """What the last run built, for a further step on the same inputs."""
+    imports = d.Imports(ranked=spark.read.parquet(paths.ranked), substitutions=spark.read.parquet(paths.substitutions))
+    return Prepared(eligible=spark.read.schema(ELIGIBLE).parquet(paths.eligible), imports=imports)
+
+
 @dataclass
 class RunResult:
     claims: DataFrame  # the quarter's claim-file rows after the run
@@ -122,6 +136,13 @@ class RunResult:
     special_claims: DataFrame  # rows the special publish appended
 
 
+def store_candidates(spark: SparkSession, paths: StatePaths, prepared: Prepared, cfg: DrawbackConfig,
+                     pull_date: Column | None = None) -> DataFrame:
+    """Rebuild the claim-candidates table (see ``build_candidates``)."""
+    replace_table(d.build_candidates(prepared.eligible, prepared.imports, cfg, pull_date), paths.candidates)
+    return spark.read.schema(CLAIM).parquet(paths.candidates)
+
+
 def reload_ledger(spark: SparkSession, paths: StatePaths, prepared: Prepared, cfg: DrawbackConfig, load: int | None = None) -> DataFrame:
     """Match the quarter's exports and make them the run date's ledger slice; returns the whole ledger.
 
@@ -129,8 +150,7 @@ def reload_ledger(spark: SparkSession, paths: StatePaths, prepared: Prepared, cf
     reload added to the ledger and removed from it; without one it records nothing.
     """
     ledger = SlicedTable(spark, paths.ledger, CLAIM)
-    replace_table(d.build_candidates(prepared.eligible, prepared.imports, cfg), paths.candidates)
-    candidates = spark.read.schema(CLAIM).parquet(paths.candidates)
+    candidates = prepared.candidates or store_candidates(spark, paths, prepared, cfg)
     before = ledger.read(str(cfg.run_date))
     after = ledger.replace(str(cfg.run_date), d.ledger_slice(ledger.read(), candidates, cfg))
     if load is not None:
@@ -236,21 +256,30 @@ def backfill(
 
     ``known_by`` names a date column for some of the tables: a run then sees
     only their rows dated before its run date, as they stood on that day, so
-    repeating it later gives the same claims. Without it the eligible exports and
-    customs lookups do not depend on the quarter, so they are built once and
-    shared by all runs; customs lookups are also shared as long as their tables are
-    not cut. ``first_load`` numbers the loads in ``ledger_history``. Without
+    repeating it later gives the same claims. The eligible exports of all runs are
+    built in one pass, also with the tables and columns of ``KNOWN_BY`` cut; so are the
+    claim candidates unless customs tables are cut. Other cuts cost a pass per run. ``first_load`` numbers the loads in ``ledger_history``. Without
     ``publish`` the runs reload the ledger alone, which never depends on the claim file.
     """
     paths = StatePaths(state_dir.rstrip("/"))
     known_by = known_by or {}
     imports = None if {"import_lines", "filed_imports"} & set(known_by) else store_imports(spark, tables, paths)
-    prepared = None if known_by else prepare(spark, tables, paths, cfg, imports)
+    cut = {name: table.where(F.col(known_by[name]) < F.lit(quarter_bounds(last_quarter)[1])) if name in known_by else table
+           for name, table in tables.items()}
+    one_pass = known_by.items() <= KNOWN_BY.items()
+    eligible = store_eligible(spark, cut, paths, cfg, set(known_by)) if one_pass else None
+    candidates = None
+    if one_pass and imports:
+        span = replace(cfg, quarter_start=quarter_bounds(first_quarter)[0], quarter_end=quarter_bounds(last_quarter)[1])
+        candidates = store_candidates(spark, paths, Prepared(eligible, imports), span, d.run_date_of("exportdate"))
     for n, (start, end) in enumerate(quarters(first_quarter, last_quarter)):
         run_cfg = replace(cfg, quarter_start=start, quarter_end=end, run_date=end)
         known = {name: table.where(F.col(known_by[name]) < F.lit(end)) if name in known_by else table
                  for name, table in tables.items()}
-        of_run = prepared or prepare(spark, known, paths, run_cfg, imports)
+        if one_pass:
+            of_run = Prepared(eligible, imports or store_imports(spark, known, paths), candidates)
+        else:
+            of_run = prepare(spark, known, paths, run_cfg, imports)
         load = None if first_load is None else first_load + n
         if publish:
             run_quarter(spark, known, paths.root, run_cfg, of_run, load)

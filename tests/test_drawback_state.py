@@ -259,3 +259,20 @@ def test_ledger_changes_compare_bags(spark):
     before = frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s2"), claim_row("s3", hs=None), claim_row("s4", export=Q3)])
     after = frame(spark, [claim_row("s1"), claim_row("s3", hs=None), claim_row("s3", hs=None), claim_row("s5")])
     assert results(d.ledger_changes(before, after, 7, CFG)) == Counter([(7, R, Q4, 2, 2, 2), (7, R, Q3, 0, 1, 0)])
+
+
+def test_one_pass_serves_all_runs_as_of_their_dates(spark, sf0001, monkeypatch):
+    """Each quarter's exports are those of the rows its run knew, without a pass over the dispatches per run."""
+    tables = read_tables(spark, sf0001, DRAWBACK_INPUTS)
+    once = d.build_eligible(tables, CFG, {"shipment_lines", "inventory_items"}).select(*ELIGIBLE.fieldNames()).collect()
+    for start in (dt.date(2021, 4, 1), dt.date(2022, 10, 1), dt.date(2023, 7, 1)):
+        _, end = quarter_bounds(start)
+        known = {n: t.where(F.col(run.KNOWN_BY[n]) < F.lit(end)) if n in ("shipment_lines", "inventory_items") else t for n, t in tables.items()}
+        plain = d.build_eligible(known, CFG).where(d.in_range("exportdate", start, end)).select(*ELIGIBLE.fieldNames())
+        assert results(plain) == Counter(tuple(r) for r in once if start <= r.exportdate < end) != Counter()
+
+    passes, build = [], d.build_eligible
+    monkeypatch.setattr(d, "build_eligible", lambda *args: passes.append(1) or build(*args))
+    span = dict(first_quarter=dt.date(2023, 1, 1), last_quarter=dt.date(2023, 4, 1))
+    run.backfill(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp"), CFG, known_by=run.KNOWN_BY, publish=False, **span)
+    assert len(passes) == 1
