@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dutyrisk.config import DrawbackConfig, quarter_bounds
+from dutyrisk.jobs import drawback as jobs
 from dutyrisk.plans import drawback as d
 from dutyrisk.plans import drawback_audits as audits
 from dutyrisk.plans import drawback_run as run
@@ -276,3 +277,19 @@ def test_one_pass_serves_all_runs_as_of_their_dates(spark, sf0001, monkeypatch):
     span = dict(first_quarter=dt.date(2023, 1, 1), last_quarter=dt.date(2023, 4, 1))
     run.backfill(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp"), CFG, known_by=run.KNOWN_BY, publish=False, **span)
     assert len(passes) == 1
+
+
+def test_lines_of_claims_are_all_those_of_claimed_items(spark):
+    lines = spark.createDataFrame([("s1", 1), ("1", 2), ("s2", 3), ("s", 4), (None, 5)], "serialnumber string, n int")
+    found = audits.lines_of_claims(lines, frame(spark, [claim_row("s1"), claim_row("s1"), claim_row("s3"), claim_row(None)]))
+    assert sorted(r.n for r in found.collect()) == [1, 2]
+
+
+def test_catch_up_takes_what_its_backfill_built(spark, monkeypatch):
+    given = {}
+    monkeypatch.setattr(jobs, "_tables", lambda *_: {})
+    monkeypatch.setattr(jobs, "backfill_state", lambda *_: run.StatePaths("made-up"))
+    monkeypatch.setattr(run, "read_prepared", lambda _, paths: paths.eligible)
+    monkeypatch.setattr(run, "catch_up", lambda *_, **more: given.update(more))
+    jobs.deferred_claims_catchup(spark, "made-up")
+    assert given == {"prepared": "made-up/eligible_exports"}
