@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import itertools
+import sys
 from bisect import bisect_left
 from collections import Counter
 
@@ -202,6 +203,27 @@ def test_very_large_groups_are_counted_by_token(texts):
     assert groups.count("|") == 1 and not listed and large == {1 << 32 | 2: 302, 2 << 32 | 2: 300 * 302, 3 << 32 | 2: 302}
 
 
+def test_steps_of_an_alignment_do_not_grow_with_new_words():
+    """Texts are full of words that never come again, so none may cost Python calls of its own."""
+    from dutyrisk.llm.byte_level import ByteLevelTokens
+    from dutyrisk.llm.token_alignment import Aligner, PieceTokens
+
+    with open(queries.tokenizer_file(), encoding="utf-8") as a, open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(ByteLevelTokens(a.read(), special_as_text=True), PieceTokens(b.read()))
+
+    def calls(words):
+        text, seen = " ".join([f"w{n}x" for n in words]), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event) if event == "call" else None)
+        try:
+            aligner.align(text)
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(range(10))
+    assert calls(range(1000, 3000)) == calls(range(100, 120))
+
+
 def test_aligned_tokens(spark, folder):
     """Counts of the whole corpus, with the rare pairs joined by a shuffle."""
     docs = rows(queries.table(spark, folder, "documents").select("doc_id", "text"))
