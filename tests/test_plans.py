@@ -1,6 +1,7 @@
 """Physical-plan checks: no Python evaluation, no Cartesian product, pushed filters."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -27,6 +28,12 @@ def test_native_plan(spark, sf0001, job):
         assert bad not in text, bad
 
 
+@pytest.mark.parametrize("job, lookups", [(dd.enriched_dispatches, 2), (dd.inventory_provenance, 0), (dd.substitution_map, 3)])
+def test_only_lookups_are_broadcast(spark, sf0001, job, lookups):
+    """Sites, countries and filed tariff codes stay small; all other tables grow, however small their files are."""
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan_text(job(spark, sf0001)), re.MULTILINE)) == lookups
+
+
 def test_dispatch_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(dd.enriched_dispatches(spark, sf0001))
     assert "PushedFilters: [IsNotNull(rdate), GreaterThanOrEqual(rdate" in text
