@@ -28,7 +28,7 @@ def test_native_plan(spark, sf0001, job):
         assert bad not in text, bad
 
 
-@pytest.mark.parametrize("job, lookups", [(dd.enriched_dispatches, 2), (dd.inventory_provenance, 0), (dd.substitution_map, 3)])
+@pytest.mark.parametrize("job, lookups", [(dd.enriched_dispatches, 2), (dd.inventory_provenance, 0), (dd.substitution_map, 3), (dd.ranked_import_lines, 3)])
 def test_only_lookups_are_broadcast(spark, sf0001, job, lookups):
     """Sites, countries and filed tariff codes stay small; all other tables grow, however small their files are."""
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan_text(job(spark, sf0001)), re.MULTILINE)) == lookups
