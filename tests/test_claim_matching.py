@@ -34,3 +34,19 @@ def test_direct_match_wins_over_substitution(spark):
         frame(spark, INPUTS["filed_imports"], dict(hs_code="H1")))
     found = {(r.serialnumber, r.entry_no, r.substituted) for r in d.build_candidates(eligible, imports, CFG).collect()}
     assert found == {("s1", "E2", 0), ("s2", "E1", 1)}
+
+
+def test_lines_that_cannot_be_claimed_keep_what_ranks_them(spark):
+    """A dispatch at home or outside the eligibility range still counts as first or latest, but its claim columns stay behind."""
+    day = dt.datetime(2019, 5, 1), dt.datetime(2023, 5, 1)
+    lines = frame(spark, INPUTS["shipment_lines"], *(
+        dict(shipmentid=n, transactionid=f"T{n}", invoicenum=f"I{n}", ordertype=1, sstatus="shipped", shippingcountry=to, rdate=at,
+             serialnumber=serial, productcode="P", ssales=Decimal(5)) for n, (serial, at, to) in enumerate(
+            [("s1", day[0], "X"), ("1", day[1], "X"), ("s2", day[0], "X"), ("s1", day[1], "Home")])))
+    countries = spark.createDataFrame([("X", "XX", 0), ("Home", "HH", 1)], "country string, countrycode string, us int")
+    exported = d.exported_serials(lines, countries, CFG)
+    assert [r[0] for r in exported.collect()] == ["1"]
+    kept = {r.shipmentid: (r.transactionid, r.invoicenum, r.ordertype, r.sstatus, r.ssales, r.productcode, r.shippingcountry, r.rdate)
+            for r in d.lines_of_exported_serials(lines, exported, countries, CFG).collect()}
+    assert kept == {0: (None,) * 5 + ("P", "X", day[0]), 1: ("T1", "I1", 1, "shipped", Decimal(5), "P", "X", day[1]),
+                    3: (None,) * 5 + ("P", "Home", day[1])}
