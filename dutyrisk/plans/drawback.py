@@ -31,6 +31,7 @@ from dutyrisk.operators.relational import (
     bounded_broadcast,
     desc,
     first_row_expr,
+    first_row_per_key,
     keep_unrepeated,
     packed_row,
     row_number_bucketed,
@@ -813,6 +814,33 @@ def build_imports(import_lines: DataFrame, filed_imports: DataFrame) -> Imports:
     return Imports(ranked=rank_import_lines(filed), substitutions=build_substitutions(filed))
 
 
+def build_imports_as_of_runs(import_lines: DataFrame, filed_imports: DataFrame) -> Imports:
+    """``build_imports`` as quarterly runs found it, each by the customs lines dated before its run date.
+
+    Runs from ``known_from`` until before ``known_until`` use a row. ``ranked`` holds
+    the lines that ranked first in some run. A style's first dutiable entry stays
+    the first, so ``substitutions`` only changes with the lines of that entry.
+    """
+    known_from = run_date_of("import_date")
+    filed = filed_import_lines(import_lines, filed_imports).where(F.col("import_date").isNotNull())
+
+    def known_until(*keys: str) -> Column:
+        return F.lead("known_from", 1, dt.date(9999, 12, 31)).over(Window.partitionBy(*keys).orderBy("known_from"))
+
+    keys = ["stylecode", "po_numbers"]
+    newest = first_row_per_key(
+        filed.where(F.col("stylecode").isNotNull() & F.col("po_numbers").isNotNull()).withColumn("known_from", known_from),
+        [*keys, "known_from"], [desc(c) for c in IMPORT_ORDER], ["entry_no", "hs_code", "hs_code2", "unit_1", "description"])
+    ranked = newest.withColumns({"known_until": known_until(*keys), "rn": F.lit(1)})
+
+    chosen = filed.join(first_dutiable_entries(filed).hint("merge"), ["stylecode", "entry_no"], "left_semi")
+    changes = chosen.select(F.col("stylecode").alias("_style"), known_from.alias("known_from")).distinct().withColumn("known_until", known_until("_style"))
+    by_change = chosen.join(changes.hint("merge"), (F.col("stylecode") == F.col("_style")) & (known_from <= F.col("known_from")))
+    # After each change a style counts as one of its own.
+    mapped = build_substitutions(by_change.withColumn("stylecode", F.struct("stylecode", "known_from", "known_until")))
+    return Imports(ranked=ranked, substitutions=mapped.select("stylecode.*", *[c for c in mapped.columns if c != "stylecode"]))
+
+
 def build_eligible(tables: dict[str, DataFrame], cfg: DrawbackConfig, as_of_run: Collection[str] = (),
                    only: DataFrame | None = None) -> DataFrame:
     """Eligible exports; for the tables in ``as_of_run``, each by the rows that the run of its quarter knew.

@@ -107,6 +107,16 @@ def store_imports(spark: SparkSession, tables: dict[str, DataFrame], paths: Stat
     return d.Imports(ranked=ranked, substitutions=spark.read.schema(substitutions.schema).parquet(paths.substitutions))
 
 
+def store_imports_as_of_runs(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths) -> d.Imports:
+    """Rebuild the stored customs lookups of several runs (see ``build_imports_as_of_runs``)."""
+    imports = d.build_imports_as_of_runs(tables["import_lines"], tables["filed_imports"])
+    stored = []
+    for table, path in ((imports.ranked, paths.ranked), (imports.substitutions, paths.substitutions)):
+        replace_table(table, f"{path}_of_runs")
+        stored.append(spark.read.schema(table.schema).parquet(f"{path}_of_runs"))
+    return d.Imports(*stored)
+
+
 def store_eligible(spark: SparkSession, tables: dict[str, DataFrame], paths: StatePaths, cfg: DrawbackConfig,
                    as_of_run: Collection[str] = ()) -> DataFrame:
     """Rebuild the eligible-exports table (see ``build_eligible``)."""
@@ -256,20 +266,23 @@ def backfill(
 
     ``known_by`` names a date column for some of the tables: a run then sees
     only their rows dated before its run date, as they stood on that day, so
-    repeating it later gives the same claims. The eligible exports of all runs are
-    built in one pass, also with the tables and columns of ``KNOWN_BY`` cut; so are the
-    claim candidates unless customs tables are cut. Other cuts cost a pass per run. ``first_load`` numbers the loads in ``ledger_history``. Without
+    repeating it later gives the same claims. The eligible exports and claim candidates
+    of all runs are built in one pass, also with the tables and columns of ``KNOWN_BY`` cut.
+    Other cuts cost a pass per run. ``first_load`` numbers the loads in ``ledger_history``. Without
     ``publish`` the runs reload the ledger alone, which never depends on the claim file.
     """
     paths = StatePaths(state_dir.rstrip("/"))
     known_by = known_by or {}
-    imports = None if {"import_lines", "filed_imports"} & set(known_by) else store_imports(spark, tables, paths)
     cut = {name: table.where(F.col(known_by[name]) < F.lit(quarter_bounds(last_quarter)[1])) if name in known_by else table
            for name, table in tables.items()}
     one_pass = known_by.items() <= KNOWN_BY.items()
-    eligible = store_eligible(spark, cut, paths, cfg, set(known_by)) if one_pass else None
-    candidates = None
-    if one_pass and imports:
+    imports = None
+    if one_pass and "import_lines" in known_by:
+        imports = store_imports_as_of_runs(spark, cut, paths)
+    elif not {"import_lines", "filed_imports"} & set(known_by):
+        imports = store_imports(spark, tables, paths)
+    if one_pass:
+        eligible = store_eligible(spark, cut, paths, cfg, set(known_by))
         span = replace(cfg, quarter_start=quarter_bounds(first_quarter)[0], quarter_end=quarter_bounds(last_quarter)[1])
         candidates = store_candidates(spark, paths, Prepared(eligible, imports), span, d.run_date_of("exportdate"))
     for n, (start, end) in enumerate(quarters(first_quarter, last_quarter)):
@@ -277,7 +290,7 @@ def backfill(
         known = {name: table.where(F.col(known_by[name]) < F.lit(end)) if name in known_by else table
                  for name, table in tables.items()}
         if one_pass:
-            of_run = Prepared(eligible, imports or store_imports(spark, known, paths), candidates)
+            of_run = Prepared(eligible, imports, candidates)
         else:
             of_run = prepare(spark, known, paths, run_cfg, imports)
         load = None if first_load is None else first_load + n

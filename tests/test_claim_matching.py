@@ -1,11 +1,15 @@
 """Matching exports to customs lines and loading claims, on hand-worked rows."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
-from dutyrisk.config import DrawbackConfig
+from pyspark.sql import functions as F
+
+from dutyrisk.config import DrawbackConfig, quarter_bounds
 from dutyrisk.plans import drawback as d
 from dutyrisk.sources.schemas import ELIGIBLE, INPUTS
+from dutyrisk.sources.tables import read_tables
 
 CFG = DrawbackConfig(run_date=dt.date(2024, 5, 1))
 
@@ -36,6 +40,23 @@ def test_direct_match_wins_over_substitution(spark):
     assert found == {("s1", "E2", 0), ("s2", "E1", 1)}
 
 
+def test_one_build_serves_all_runs_as_of_their_dates(spark, sf0001):
+    """Each run matches its exports as if it had ranked the customs lines that it knew on its own."""
+    tables = read_tables(spark, sf0001, ["import_lines", "filed_imports"])
+    styles = [(r.stylecode, r.po_numbers) for r in d.filed_import_lines(*tables.values()).select("stylecode", "po_numbers").distinct().collect()]
+    shared = d.build_imports_as_of_runs(*tables.values())
+    found = 0
+    for start, end in map(quarter_bounds, (dt.date(2021, 1, 1), dt.date(2022, 4, 1), dt.date(2023, 10, 1))):
+        eligible = frame(spark, ELIGIBLE, *(export(f"{n}{other}", style, po + other, start) for n, (style, po) in enumerate(styles)
+                                            if style and po for other in ("", "x")))
+        cfg = DrawbackConfig(run_date=end, quarter_start=start, quarter_end=end)
+        known = d.build_imports(tables["import_lines"].where(F.col("import_date") < F.lit(end)), tables["filed_imports"])
+        own = Counter(d.build_candidates(eligible, known, cfg).collect())
+        assert own == Counter(d.build_candidates(eligible, shared, cfg).collect())
+        found += len({row.substituted for row in own})
+    assert found == 6
+
+
 def test_lines_that_cannot_be_claimed_keep_what_ranks_them(spark):
     """A dispatch at home or outside the eligibility range still counts as first or latest, but its claim columns stay behind."""
     day = dt.datetime(2019, 5, 1), dt.datetime(2023, 5, 1)
