@@ -293,3 +293,12 @@ def test_catch_up_takes_what_its_backfill_built(spark, monkeypatch):
     monkeypatch.setattr(run, "catch_up", lambda *_, **more: given.update(more))
     jobs.deferred_claims_catchup(spark, "made-up")
     assert given == {"prepared": "made-up/eligible_exports"}
+
+
+def test_reexported_claims_need_only_three_columns_of_the_latest_dispatch(spark):
+    later = dt.date(2024, 1, 5)
+    summary = spark.createDataFrame([(("s1", later, "FR"),), (("s2", NOV, "GB"),)],
+                                    "latest struct<serialnumber: string, exportdate: date, customercountrycode: string>")
+    assert audits.REEXPORT_COLUMNS == summary.schema["latest"].dataType.fieldNames()
+    claims = frame(spark, [claim_row("s1"), claim_row("s2")])
+    assert results(audits.reexported_claimed_serials(claims, summary)) == Counter([("s1", NOV, later, "FR")])
